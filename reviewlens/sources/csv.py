@@ -13,13 +13,19 @@ DEFAULT_NULL_TOKENS = ("", "N/A", "nan")
 
 # Quoting that doubles embedded quotes, so free text with quotes, commas and newlines survives.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Writing keeps surrounding white space and quotes '' so that it stays apart from null
+# (written as an empty field).
+WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": '""', "nullValue": ""}
+# Reading maps only an unquoted empty field to null: the null marker is a character that
+# cannot appear in a written cell.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def read_reviews_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Reads a headed CSV under a fixed schema; a string cell exactly equal to a null token
     becomes null. Multi-line files cannot be split, so callers repartition before heavy text
     work."""
-    df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
     tokens = list(null_tokens)
     cols = []
     for f in schema.fields:
@@ -34,14 +40,14 @@ def write_csv(df: DataFrame, path: str, list_separator: str = ", ") -> None:
     """Writes a headed CSV folder, replacing any previous output; list columns are joined by
     ``list_separator``. Null is written as an empty field and '' as a quoted empty string."""
     cols = [F.array_join(F.col(f.name), list_separator).alias(f.name) if isinstance(f.dataType, ArrayType) else F.col(f.name) for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.select(*cols).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_trimmed_csv(spark: SparkSession, path: str, required: Sequence[str] = (), schema: StructType | None = None) -> DataFrame:
     """Reads a CSV that may start with a byte-order mark: headers lower-cased (mark dropped),
     every string cell stripped of leading and trailing white space. Fails when a required
     column is missing. With ``schema``, columns are cast to it by name."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
     names = [c.replace("\ufeff", "").strip().lower() for c in raw.columns]
     df = raw.toDF(*names)
     missing = [c for c in required if c not in names]
