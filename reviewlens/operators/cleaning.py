@@ -94,10 +94,9 @@ def impute_rating(df: DataFrame, bank_column: str = "bank_name", rating_column:
     and rows without a bank, keep null. Optionally flags imputed rows."""
     joined = join_small(df, bank_medians(df, bank_column, rating_column), bank_column, "left")
     original = F.col(rating_column).cast("double")
-    out = joined.withColumn(rating_column, F.coalesce(original, F.col("_median_rating")))
     if flag_column:
-        out = out.withColumn(flag_column, original.isNull() & F.col("_median_rating").isNotNull())
-    return out.drop("_median_rating")
+        joined = joined.withColumn(flag_column, original.isNull() & F.col("_median_rating").isNotNull())
+    return joined.withColumn(rating_column, F.coalesce(original, F.col("_median_rating"))).drop("_median_rating")
 
 
 def add_clean_text(df: DataFrame, text_column: str = "review_text", out_column: str = "clean_text") -> DataFrame:
