@@ -68,18 +68,18 @@ def lexicon_tokens(col: Column) -> Column:
     return F.filter(stripped, lambda t: F.length(t) > 0)
 
 
-def ngrams(words: Column, max_n: int = 3, min_n: int = 1) -> Column:
-    """Every run of ``min_n``..``max_n`` consecutive words joined by one space, in order of
-    length then position. ``words`` should be a column reference: it is read once per
-    n-gram."""
-    parts = []
-    for n in range(min_n, max_n + 1):
-        parts.append(
-            F.when(
-                F.size(words) >= n,
-                F.transform(F.sequence(F.lit(0), F.size(words) - n), lambda i, n=n: F.array_join(F.slice(words, i + 1, n), " ")),
-            ).otherwise(F.array().cast("array<string>"))
-        )
+def ngrams(words: Column, max_n: int = 3) -> Column:
+    """Every run of 1..``max_n`` consecutive words joined by one space. Longer runs are built
+    by zipping shifted slices of the word array, so each row reads the array a fixed number
+    of times whatever its length."""
+    size = F.size(words)
+    parts = [words]
+    for n in range(2, max_n + 1):
+        length = F.greatest(size - (n - 1), F.lit(0))
+        joined = F.slice(words, 1, length)
+        for k in range(1, n):
+            joined = F.zip_with(joined, F.slice(words, k + 1, length), lambda a, b: F.concat(a, F.lit(" "), b))
+        parts.append(joined)
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text as T
 from reviewlens.operators.lookups import bounded_side, word_list
 from reviewlens.operators.ordering import with_position
+from reviewlens.session import spread
 
 
 def _empty_strings() -> Column:
@@ -59,7 +60,7 @@ def lemmatize(df: DataFrame, lemma_forms: DataFrame, tokens_column: str = "token
 def term_frequencies(docs: DataFrame, stopwords: DataFrame, id_column: str, text_column: str, max_n: int = 3) -> DataFrame:
     """(id, term, tf): 1- to ``max_n``-grams of the tokens of 2+ characters; n-grams span
     removed stop words."""
-    words = tokenize(docs.select(id_column, text_column), stopwords, text_column, "_w", id_column, min_length=2)
+    words = tokenize(spread(docs.select(id_column, text_column)), stopwords, text_column, "_w", id_column, min_length=2)
     exploded = words.select(id_column, F.explode(T.ngrams(F.col("_w"), max_n)).alias("term"))
     return exploded.groupBy(id_column, "term").agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
 
@@ -71,10 +72,10 @@ def ngram_vocabulary(tf: DataFrame, min_df: int = 2, max_terms: int = 5000) -> D
     return stats.where(F.col("df") >= min_df).orderBy(F.col("total_count").desc(), F.col("term")).limit(max_terms)
 
 
-def tfidf_weights(docs: DataFrame, stopwords: DataFrame, id_column: str = "review_id", text_column: str = "review_text", min_df: int = 2, max_terms: int = 5000) -> DataFrame:
+def tfidf_weights(docs: DataFrame, stopwords: DataFrame, id_column: str = "review_id", text_column: str = "review_text", min_df: int = 2, max_terms: int = 5000, max_n: int = 3) -> DataFrame:
     """(id, term, weight): smoothed idf ``ln((1+N)/(1+df)) + 1`` times the raw count,
     L2-normalised per document over vocabulary terms."""
-    tf = term_frequencies(docs, stopwords, id_column, text_column)
+    tf = term_frequencies(docs, stopwords, id_column, text_column, max_n)
     vocab = ngram_vocabulary(tf, min_df, max_terms)
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     vocab = vocab.select("term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))

@@ -14,7 +14,8 @@ from reviewlens.operators.lookups import DEFAULT_CAP, collect_bounded
 
 
 def _clamp(v: Column) -> Column:
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v))
+    """Clamps to [-1, 1]; null stays null (``least`` and ``greatest`` would skip it)."""
+    return F.when(v.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v)))
 
 
 def _lexicon_maps(rows):

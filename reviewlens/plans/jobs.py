@@ -42,7 +42,7 @@ def stored_with_banks(spark: SparkSession, tables_dir: str, how: str = "left") -
 
 def themed_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored reviews with bank name and the themes of their review text."""
-    return TH.assign_themes(stored_with_banks(spark, tables_dir), load(spark, tables_dir, "theme_keywords"))
+    return TH.assign_themes(spread(stored_with_banks(spark, tables_dir)), load(spark, tables_dir, "theme_keywords"))
 
 
 def processed(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -462,7 +462,7 @@ def top_themes_by_polarity_job(spark: SparkSession, tables_dir: str) -> DataFram
 def bank_theme_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, deduplicated raw reviews scored by the lexicon and tagged with themes; the
     top five themes of each bank with mentions, mean score and positive share."""
-    raw = load(spark, tables_dir, "raw_reviews").select("seq", "review_id", "review_text", "bank_name")
+    raw = spread(load(spark, tables_dir, "raw_reviews").select("seq", "review_id", "review_text", "bank_name"))
     clean = C.filter_short_reviews(C.add_clean_text(raw))
     clean = C.dedup_keep_first(clean, ["review_id", "clean_text"], ["seq"])
     scored = score_reviews(clean, load(spark, tables_dir, "polarity_words"), THRESHOLD)
