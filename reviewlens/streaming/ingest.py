@@ -28,13 +28,18 @@ def _micros(col: Column) -> Column:
 
 
 def version_order() -> Column:
-    """Ascending key whose minimum is the current version of a review."""
+    """Ascending key whose minimum is the current version of a review. Rows equal in time,
+    country and attempt but not in content are ordered by content, so the choice does not
+    depend on arrival order."""
     return F.struct(
         F.col("at").isNull().alias("no_at"),
         (-_micros(F.col("at"))).alias("at_desc"),
         (-_micros(F.col("fetched_at"))).alias("fetched_desc"),
         F.col("country"),
         F.col("attempt"),
+        F.col("content"),
+        F.col("app_id"),
+        F.col("score"),
     )
 
 
