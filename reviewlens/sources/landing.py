@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlens.operators.lookups import join_small
+from reviewlens.sources.csv import READ_OPTIONS
 from reviewlens.operators.warehouse import STORE_SOURCE
 
 # Store countries in order of preference.
@@ -105,7 +106,7 @@ def union_batches(spark: SparkSession, folders: dict[str, str], schema: StructTy
     frames = []
     for code, path in sorted(folders.items()):
         if fmt == "csv":
-            raw = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
+            raw = spark.read.options(**READ_OPTIONS).csv(path)
         else:
             raw = spark.read.format(fmt).load(path)
         cols = [
