@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text as T
 from reviewlens.operators.lookups import bounded_side, word_list
 from reviewlens.operators.ordering import with_position
-from reviewlens.session import spread
 
 
 def _empty_strings() -> Column:
@@ -57,10 +56,18 @@ def lemmatize(df: DataFrame, lemma_forms: DataFrame, tokens_column: str = "token
     return _ordered_regroup(looked, id_column, "lem", out_column)
 
 
+def by_document(docs: DataFrame, id_column: str) -> DataFrame:
+    """Documents hash-partitioned by their (unique, non-null) id into the session's shuffle
+    partition count. Every later per-document step (term counts, norms, rankings, keyword
+    lists) then runs without another shuffle, and only the text moves, not its n-grams."""
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.where(F.col(id_column).isNotNull()).repartition(n, id_column)
+
+
 def term_frequencies(docs: DataFrame, stopwords: DataFrame, id_column: str, text_column: str, max_n: int = 3) -> DataFrame:
     """(id, term, tf): 1- to ``max_n``-grams of the tokens of 2+ characters; n-grams span
     removed stop words."""
-    words = tokenize(spread(docs.select(id_column, text_column)), stopwords, text_column, "_w", id_column, min_length=2)
+    words = tokenize(by_document(docs.select(id_column, text_column), id_column), stopwords, text_column, "_w", id_column, min_length=2)
     exploded = words.select(id_column, F.explode(T.ngrams(F.col("_w"), max_n)).alias("term"))
     return exploded.groupBy(id_column, "term").agg(F.count(F.lit(1)).cast("bigint").alias("tf"))
 

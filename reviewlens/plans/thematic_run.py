@@ -53,8 +53,10 @@ def run_thematic_analysis(spark: SparkSession, processed: DataFrame, taxonomy: D
     themed_reviews(processed, taxonomy, stopwords, lemma_forms, method, min_themes, max_themes).write.mode("overwrite").parquet(themed_path)
     themed = spark.read.parquet(themed_path).withColumn("review_text", F.col("clean_text"))
     write_csv(themed.select(*THEMED_COLUMNS), f"{out_dir}/themed_reviews_csv")
-    top = TH.top_themes_by_bank(themed)
-    examples = TH.theme_examples(themed, top)
+    TH.top_themes_by_bank(themed).write.mode("overwrite").parquet(f"{out_dir}/top_themes_by_bank")
+    top = spark.read.parquet(f"{out_dir}/top_themes_by_bank")
+    TH.theme_examples(themed, top).write.mode("overwrite").parquet(f"{out_dir}/theme_examples")
+    examples = spark.read.parquet(f"{out_dir}/theme_examples")
     TH.theme_summary(top, examples).write.mode("overwrite").parquet(f"{out_dir}/theme_summary")
     TH.theme_metrics(top).write.mode("overwrite").parquet(f"{out_dir}/theme_metrics")
     write_json_report(theme_report(themed, taxonomy, top, examples), f"{out_dir}/theme_report")

@@ -84,7 +84,8 @@ def collect_app_info(listings: DataFrame, bank_apps: DataFrame, countries: Seque
     apps = bank_apps.select("app_id", "bank_code", "bank_name")
     l = listings.withColumn("_cr", country_rank(F.col("country"), countries)).where(F.col("_cr").isNotNull())
     l = join_small(l, apps.select("app_id"), "app_id", "left_semi")
-    rank_key = F.struct(F.col("_cr"), F.col("attempt"), -F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    latest_first = -F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col("fetched_at").cast("timestamp_ntz"))
+    rank_key = F.struct(F.col("_cr"), F.col("attempt"), latest_first)
     best = l.groupBy("app_id").agg(F.min_by(F.struct("title", "score", "ratings", "review_count", "installs", "country"), rank_key).alias("b"))
     out = join_small(best, apps, "app_id", "inner")
     return out.select(
