@@ -19,6 +19,11 @@ from reviewlens.operators.lookups import bounded_side, word_list
 from reviewlens.operators.ordering import with_position
 
 
+# Stop lists up to this many words are folded into the plan as a hashed set; larger ones are
+# applied with an anti join.
+STOP_FOLD_CAP = 10_000
+
+
 def _empty_strings() -> Column:
     return F.array().cast("array<string>")
 
@@ -36,7 +41,7 @@ def tokenize(df: DataFrame, stopwords: DataFrame, text_column: str = "review_tex
     A stop list of bounded size is folded into the plan; a larger one is applied with an
     anti join on exploded tokens and an ordered regroup by ``id_column`` (which must be
     unique)."""
-    stops = word_list(stopwords)
+    stops = word_list(stopwords, cap=STOP_FOLD_CAP)
     if stops is not None:
         return df.withColumn(out_column, T.ascii_word_tokens(F.col(text_column), stops, min_length))
     exploded = df.select(id_column, F.posexplode_outer(T.ascii_word_tokens(F.col(text_column), None, min_length)).alias("pos", "tok"))

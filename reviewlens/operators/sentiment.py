@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import LABELS, NEUTRAL, signed_score, threshold_label
 from reviewlens.functions.text import lexicon_tokens
-from reviewlens.operators.lookups import DEFAULT_CAP, collect_bounded
+from reviewlens.operators.lookups import collect_bounded
+
+# Lexicons up to this many words are folded into literal maps; larger ones are joined.
+LEXICON_FOLD_CAP = 10_000
 
 
 def _clamp(v: Column) -> Column:
@@ -74,7 +77,7 @@ def lexicon_sentiment(
     text_column: str = "review_text",
     score_column: str = "lexicon_score",
     hits_column: str = "hits",
-    cap: int = DEFAULT_CAP,
+    cap: int = LEXICON_FOLD_CAP,
 ) -> DataFrame:
     """Adds a lexicon score in [-1, 1] (mean of hit values, 0.0 without hits) and the hit count.
 

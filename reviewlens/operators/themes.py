@@ -26,7 +26,9 @@ OVERALL_SUMMARY = "Overall Summary"
 ALL_BANKS_EXAMPLE = "Aggregated across all banks"
 NO_EXAMPLES = "No examples available"
 
-TAXONOMY_CAP = 20_000
+# Taxonomies up to this many rows are folded into one projection of substring tests; larger
+# ones are matched with an equi-join on the texts' substrings of each keyword length.
+TAXONOMY_CAP = 2_000
 
 
 @dataclass(frozen=True)
@@ -37,12 +39,12 @@ class Rule:
     weight: int
 
 
-def taxonomy_rules(theme_keywords: DataFrame, cap: int = TAXONOMY_CAP) -> list[Rule]:
+def taxonomy_rules(theme_keywords: DataFrame, cap: int = TAXONOMY_CAP) -> list[Rule] | None:
     """One rule per taxonomy row: the keyword lower-cased (not trimmed), weight 2 for two or
-    more white-space-separated words, else 1."""
+    more white-space-separated words, else 1. None when the taxonomy exceeds ``cap`` rows."""
     rows = collect_bounded(theme_keywords.select("theme", "theme_order", "keyword"), cap)
     if rows is None:
-        raise ValueError(f"taxonomy has more than {cap} rows")
+        return None
     order = {}
     for r in rows:
         order[r["theme"]] = min(order.get(r["theme"], r["theme_order"]), r["theme_order"])
@@ -80,20 +82,57 @@ def theme_list(scores: Column, min_themes: int = 1, max_themes: int = 3) -> Colu
     return top
 
 
-def theme_scores(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_text", id_column: str = "review_id") -> DataFrame:
+def rule_table(theme_keywords: DataFrame) -> DataFrame:
+    """Rules as a table: (theme, theme_order, keyword lower-cased, weight, keyword length)."""
+    order = theme_keywords.groupBy("theme").agg(F.min("theme_order").alias("theme_order"))
+    words = F.size(F.filter(F.split(F.col("keyword"), r"(?U)\s+"), lambda w: F.length(w) > 0))
+    rules = theme_keywords.where(F.length("keyword") > 0).select(
+        "theme", F.lower("keyword").alias("kw"), F.when(words >= 2, F.lit(2)).otherwise(F.lit(1)).cast("bigint").alias("weight")
+    )
+    return rules.join(order, "theme").withColumn("kw_len", F.length("kw"))
+
+
+def _scores_by_join(df: DataFrame, theme_keywords: DataFrame, text_column: str, id_column: str) -> DataFrame:
+    """(id, theme, score, theme_order) by an equi-join of each text's distinct substrings of
+    every keyword length with the keywords; exact for taxonomies of any size."""
+    rules = rule_table(theme_keywords)
+    lengths = sorted(r[0] for r in rules.select("kw_len").distinct().collect())
+    t = F.col("_lt")
+
+    def windows(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(t) - n + 1)
+        return F.when(F.length(t) >= n, F.transform(starts, lambda i: t.substr(i, F.lit(n)))).otherwise(F.array().cast("array<string>"))
+
+    pieces = [windows(n) for n in lengths]
+    subs = df.select(F.col(id_column), F.lower(F.col(text_column)).alias("_lt")).select(
+        id_column, F.explode(F.array_distinct(F.concat(*pieces) if len(pieces) > 1 else pieces[0])).alias("kw")
+    ) if lengths else df.sparkSession.createDataFrame([], f"{id_column} string, kw string")
+    hits = subs.join(rules, "kw")
+    return hits.groupBy(id_column, "theme", "theme_order").agg(F.sum("weight").cast("bigint").alias("score"))
+
+
+def theme_scores(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_text", id_column: str = "review_id", cap: int = TAXONOMY_CAP) -> DataFrame:
     """One row per (review, theme) with a positive score."""
-    rules = taxonomy_rules(taxonomy)
+    rules = taxonomy_rules(taxonomy, cap)
+    if rules is None:
+        return _scores_by_join(df, taxonomy, text_column, id_column).select(id_column, "theme", "score")
     lowered = df.select(F.col(id_column), F.lower(F.col(text_column)).alias("_lt"))
     return lowered.select(F.col(id_column), F.explode(theme_score_array(F.col("_lt"), rules)).alias("s")).select(
         id_column, F.col("s.theme").alias("theme"), F.col("s.score").alias("score")
     )
 
 
-def assign_themes(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_text", out_column: str = "identified_themes", min_themes: int = 1, max_themes: int = 3) -> DataFrame:
-    """Adds the review's theme list (see ``theme_list``)."""
-    rules = taxonomy_rules(taxonomy)
-    lowered = df.withColumn("_lt", F.lower(F.col(text_column)))
-    return lowered.withColumn(out_column, theme_list(theme_score_array(F.col("_lt"), rules), min_themes, max_themes)).drop("_lt")
+def assign_themes(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_text", out_column: str = "identified_themes", min_themes: int = 1, max_themes: int = 3, cap: int = TAXONOMY_CAP, id_column: str = "review_id") -> DataFrame:
+    """Adds the review's theme list (see ``theme_list``). Above the taxonomy cap the scores
+    come from the substring join and are regrouped by ``id_column`` (unique)."""
+    rules = taxonomy_rules(taxonomy, cap)
+    if rules is not None:
+        lowered = df.withColumn("_lt", F.lower(F.col(text_column)))
+        return lowered.withColumn(out_column, theme_list(theme_score_array(F.col("_lt"), rules), min_themes, max_themes)).drop("_lt")
+    scores = _scores_by_join(df, taxonomy, text_column, id_column)
+    per = scores.groupBy(id_column).agg(F.collect_list(F.struct("theme", "score", "theme_order")).alias("_s"))
+    joined = df.join(per, id_column, "left").withColumn("_s", F.coalesce("_s", F.array().cast("array<struct<theme:string,score:bigint,theme_order:int>>")))
+    return joined.withColumn(out_column, theme_list(F.col("_s"), min_themes, max_themes)).drop("_s")
 
 
 def explode_theme_text(df: DataFrame, column: str = "identified_themes", id_column: str = "review_id") -> DataFrame:

@@ -51,6 +51,8 @@ def run_theme_mentions(spark: SparkSession, source: str, taxonomy: DataFrame, ta
     """Processes the payload files present now (resuming from the checkpoint) and returns the
     latest counts: one row per (app_id, theme) with at least one review."""
     rules = taxonomy_rules(taxonomy)
+    if rules is None:
+        raise ValueError("the taxonomy is too large to fold into the streaming projection")
     stream = read_payload_stream(spark, source, max_files_per_trigger)
     themes = theme_list(theme_score_array(F.lower(F.col("content")), rules)).alias("themes")
     q = (

@@ -41,3 +41,8 @@ def odd() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables next to the scale folders")
     return path
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    return os.path.join(data_root(), "sf0.001")

@@ -99,3 +99,16 @@ def test_summary_and_metrics(spark):
     assert summary["ALL BANKS"]["total_reviews"] == 4 and summary["ALL BANKS"]["unique_themes_count"] == 3
     metrics = {r["bank_name"]: r for r in TH.theme_metrics(top).collect()}
     assert metrics["B"]["second_theme"] == "" and metrics["B"]["second_theme_percentage"] == 0.0
+
+
+def test_join_form_equals_folded_form(spark, sf001):
+    from reviewlens.session import load
+
+    reviews = load(spark, sf001, "stored_reviews").select("review_id", "review_text")
+    tax = load(spark, sf001, "theme_keywords")
+    folded = sorted(tuple(r) for r in TH.theme_scores(reviews, tax).collect())
+    joined = sorted(tuple(r) for r in TH.theme_scores(reviews, tax, cap=0).collect())
+    assert folded == joined
+    a = {r["review_id"]: r["identified_themes"] for r in TH.assign_themes(reviews, tax).collect()}
+    b = {r["review_id"]: r["identified_themes"] for r in TH.assign_themes(reviews, tax, cap=0).collect()}
+    assert a == b
