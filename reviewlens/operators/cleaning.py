@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from reviewlens.functions import text as T
 from reviewlens.functions.dates import parse_review_date
 from reviewlens.operators.lookups import join_small
 
+log = logging.getLogger(__name__)
+
 REQUIRED_REVIEW_COLUMNS = [
     "review_id",
     "review_text",
@@ -104,8 +107,15 @@ def add_clean_text(df: DataFrame, text_column: str = "review_text", out_column:
 
 
 def filter_short_reviews(df: DataFrame, text_column: str = "clean_text", min_length: int = 5) -> DataFrame:
-    """Keeps texts longer than ``min_length`` characters and adds ``text_length``."""
-    return df.where(F.length(F.col(text_column)) > min_length).withColumn("text_length", F.length(F.col(text_column)).cast("bigint"))
+    """Keeps texts longer than ``min_length`` characters and adds ``text_length``.
+
+    The test is written as a generator over a one-element array rather than a ``where``: a
+    plain filter on a computed text column is pushed below the projection that computes it,
+    which would run the whole cleaning twice per row."""
+    others = [F.col(c) for c in df.columns if c != text_column]
+    kept = F.explode(F.filter(F.array(F.col(text_column)), lambda t: F.length(t) > min_length)).alias(text_column)
+    out = df.select(*others, kept).select(*df.columns)
+    return out.withColumn("text_length", F.length(F.col(text_column)).cast("bigint"))
 
 
 def normalize_dates(df: DataFrame, as_of: str | dt.date, column: str = "review_date") -> DataFrame:
@@ -125,5 +135,13 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] =
     return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
+def dedup_with_report(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> tuple[DataFrame, int]:
+    """``dedup_keep_first`` plus the number of removed rows (two counting passes)."""
+    out = dedup_keep_first(df, keys, order)
+    removed = df.count() - out.count()
+    log.info("dedup on %s removed %d rows", ", ".join(keys), removed)
+    return out, removed
+
+
 def strip_punctuation(df: DataFrame, text_column: str = "review_text", out_column: str = "text") -> DataFrame:
     return df.withColumn(out_column, T.strip_punctuation(F.col(text_column)))

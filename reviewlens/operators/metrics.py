@@ -220,7 +220,7 @@ def histogram(df: DataFrame, value: Column, bins: int = 30, group: str | None =
     keys = ["_g", "bin"] if group else ["bin"]
     counts = v.withColumn("bin", _bin_columns(F.col("_v"), lo, hi, bins)).groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     if group:
-        groups = v.select("_g").distinct()
+        groups = df.where(F.col(group).isNotNull()).select(F.col(group).alias("_g")).distinct()
         grid = groups.select("_g", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
         out = grid.join(F.broadcast(frame), "bin").join(counts, keys, "left")
         return out.select(F.col("_g").alias(group), "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))

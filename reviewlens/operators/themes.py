@@ -51,30 +51,61 @@ def taxonomy_rules(theme_keywords: DataFrame, cap: int = TAXONOMY_CAP) -> list[R
     return [Rule(r["theme"], order[r["theme"]], r["keyword"].lower(), 2 if len(r["keyword"].split()) >= 2 else 1) for r in rows if r["keyword"]]
 
 
-def theme_score_array(lowered: Column, rules: list[Rule]) -> Column:
-    """array<struct<theme, score, theme_order>> of themes with a positive score; each rule
-    adds its weight once when its keyword is a substring of the text. ``lowered`` is a
-    reference to the lower-cased text column, read once per keyword."""
+def _ordered_themes(rules: list[Rule]) -> list[tuple[str, int, list[Rule]]]:
     by_theme: dict[str, list[Rule]] = {}
     for r in rules:
         by_theme.setdefault(r.theme, []).append(r)
-    entries = []
-    for theme in sorted(by_theme, key=lambda t: (by_theme[t][0].theme_order, t)):
-        score = None
-        for r in by_theme[theme]:
-            term = F.when(F.instr(lowered, r.keyword) > 0, F.lit(r.weight)).otherwise(F.lit(0))
-            score = term if score is None else score + term
-        entries.append(F.struct(F.lit(theme).alias("theme"), F.coalesce(score, F.lit(0)).cast("bigint").alias("score"), F.lit(by_theme[theme][0].theme_order).alias("theme_order")))
-    if not entries:
+    order = sorted(by_theme, key=lambda t: (by_theme[t][0].theme_order, t))
+    return [(t, by_theme[t][0].theme_order, by_theme[t]) for t in order]
+
+
+def _score(lowered: Column, theme_rules: list[Rule]) -> Column:
+    score = None
+    for r in theme_rules:
+        term = F.when(F.instr(lowered, r.keyword) > 0, F.lit(r.weight)).otherwise(F.lit(0))
+        score = term if score is None else score + term
+    return F.coalesce(score, F.lit(0)).cast("bigint")
+
+
+def theme_score_entries(lowered: Column, rules: list[Rule]) -> Column:
+    """array<struct<theme, score, theme_order>> with one slot per theme, null where the theme
+    scores 0; each rule adds its weight once when its keyword is a substring of the text.
+    Built only from code-generated expressions (no lambda functions), so the substring tests
+    run in generated code. ``lowered`` references the lower-cased text column."""
+    slots = []
+    for theme, order, theme_rules in _ordered_themes(rules):
+        score = _score(lowered, theme_rules)
+        slots.append(F.when(score > 0, F.struct(F.lit(theme).alias("theme"), score.alias("score"), F.lit(order).alias("theme_order"))))
+    if not slots:
         return F.array().cast("array<struct<theme:string,score:bigint,theme_order:int>>")
-    return F.filter(F.array(*entries), lambda s: s["score"] > 0)
-
-
-def theme_list(scores: Column, min_themes: int = 1, max_themes: int = 3) -> Column:
-    """Up to ``max_themes`` themes, best score first, ties by taxonomy order then name; none
-    gives the general theme, and lists shorter than ``min_themes`` are padded with it."""
-    ranked = F.sort_array(F.transform(scores, lambda s: F.struct((-s["score"]).alias("k"), s["theme_order"].alias("o"), s["theme"].alias("t"))))
-    top = F.transform(F.slice(ranked, 1, max_themes), lambda s: s["t"])
+    return F.array(*slots)
+
+
+def with_theme_scores(df: DataFrame, lowered: Column, rules: list[Rule], prefix: str = "_ts") -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Adds one score column per theme (in taxonomy order) and returns (theme, column name)
+    pairs. Each score is computed once, in generated code; later expressions only read it."""
+    names = []
+    for i, (theme, _, theme_rules) in enumerate(_ordered_themes(rules)):
+        df = df.withColumn(f"{prefix}{i}", _score(lowered, theme_rules))
+        names.append((theme, f"{prefix}{i}"))
+    return df, names
+
+
+def with_folded_theme_list(df: DataFrame, scores: list[tuple[str, str]], out_column: str, min_themes: int = 1, max_themes: int = 3) -> DataFrame:
+    """Adds the theme list from per-theme score columns given in taxonomy order: slots keyed
+    (score, -rank) are sorted descending, so ties go to the earlier theme and empty slots
+    (score 0) come last; the first ``max_themes`` filled slots are kept. The sorted slots are
+    their own column so the picks below read it instead of repeating the sort."""
+    slots = [F.when(F.col(name) > 0, F.struct(F.col(name).alias("s"), F.lit(-rank).alias("r"), F.lit(theme).alias("t"))) for rank, (theme, name) in enumerate(scores, start=1)]
+    if not slots:
+        return df.withColumn(out_column, _fallback_and_pad(F.array().cast("array<string>"), min_themes))
+    ranked = df.withColumn("_rk", F.sort_array(F.array(*slots), asc=False))
+    picks = [F.when(F.col("_rk").getItem(i).isNotNull(), F.array(F.col("_rk").getItem(i)["t"])).otherwise(F.array().cast("array<string>")) for i in range(min(max_themes, len(slots)))]
+    top = F.concat(*picks) if len(picks) > 1 else picks[0]
+    return ranked.withColumn(out_column, _fallback_and_pad(top, min_themes)).drop("_rk")
+
+
+def _fallback_and_pad(top: Column, min_themes: int) -> Column:
     top = F.when(F.size(top) == 0, F.array(F.lit(GENERAL_FEEDBACK))).otherwise(top)
     if min_themes > 1:
         pad = F.array_repeat(F.lit(GENERAL_FEEDBACK), F.greatest(F.lit(0), F.lit(min_themes) - F.size(top)))
@@ -82,6 +113,15 @@ def theme_list(scores: Column, min_themes: int = 1, max_themes: int = 3) -> Colu
     return top
 
 
+def theme_list(scores: Column, min_themes: int = 1, max_themes: int = 3) -> Column:
+    """Theme list from an array of (theme, score, theme_order) with positive scores: best
+    score first, ties by taxonomy order then name; none gives the general theme, and lists
+    shorter than ``min_themes`` are padded with it."""
+    ranked = F.sort_array(F.transform(scores, lambda s: F.struct((-s["score"]).alias("k"), s["theme_order"].alias("o"), s["theme"].alias("t"))))
+    top = F.transform(F.slice(ranked, 1, max_themes), lambda s: s["t"])
+    return _fallback_and_pad(top, min_themes)
+
+
 def rule_table(theme_keywords: DataFrame) -> DataFrame:
     """Rules as a table: (theme, theme_order, keyword lower-cased, weight, keyword length)."""
     order = theme_keywords.groupBy("theme").agg(F.min("theme_order").alias("theme_order"))
@@ -117,7 +157,7 @@ def theme_scores(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_
     if rules is None:
         return _scores_by_join(df, taxonomy, text_column, id_column).select(id_column, "theme", "score")
     lowered = df.select(F.col(id_column), F.lower(F.col(text_column)).alias("_lt"))
-    return lowered.select(F.col(id_column), F.explode(theme_score_array(F.col("_lt"), rules)).alias("s")).select(
+    return lowered.select(F.col(id_column), F.explode(theme_score_entries(F.col("_lt"), rules)).alias("s")).where(F.col("s").isNotNull()).select(
         id_column, F.col("s.theme").alias("theme"), F.col("s.score").alias("score")
     )
 
@@ -127,8 +167,9 @@ def assign_themes(df: DataFrame, taxonomy: DataFrame, text_column: str = "review
     come from the substring join and are regrouped by ``id_column`` (unique)."""
     rules = taxonomy_rules(taxonomy, cap)
     if rules is not None:
-        lowered = df.withColumn("_lt", F.lower(F.col(text_column)))
-        return lowered.withColumn(out_column, theme_list(theme_score_array(F.col("_lt"), rules), min_themes, max_themes)).drop("_lt")
+        scored, cols = with_theme_scores(df.withColumn("_lt", F.lower(F.col(text_column))), F.col("_lt"), rules)
+        out = with_folded_theme_list(scored, cols, out_column, min_themes, max_themes)
+        return out.drop("_lt", *[name for _, name in cols])
     scores = _scores_by_join(df, taxonomy, text_column, id_column)
     per = scores.groupBy(id_column).agg(F.collect_list(F.struct("theme", "score", "theme_order")).alias("_s"))
     joined = df.join(per, id_column, "left").withColumn("_s", F.coalesce("_s", F.array().cast("array<struct<theme:string,score:bigint,theme_order:int>>")))
@@ -304,7 +345,9 @@ def bank_theme_matrix(themed: DataFrame, k: int = 5) -> DataFrame:
 def theme_cooccurrence(themed: DataFrame, k: int = 10) -> DataFrame:
     """Reviews per ordered pair of the ``k`` top themes among multi-theme reviews; the
     diagonal is 0. Pairs come from each review's own list, at most max_themes² per review."""
-    multi = themed.withColumn("identified_themes", F.array_distinct("identified_themes")).where(F.size("identified_themes") >= 2)
+    # The two-theme test is a generator over a one-element array, not a filter, so it is not
+    # pushed into (and duplicated inside) the projection that computes the theme lists.
+    multi = themed.select(F.explode(F.filter(F.array(F.array_distinct("identified_themes")), lambda a: F.size(a) >= 2)).alias("identified_themes"))
     top = top_themes(multi, k).select("theme")
     pairs = multi.select(F.explode("identified_themes").alias("theme_a"), "identified_themes").select("theme_a", F.explode("identified_themes").alias("theme_b"))
     pairs = pairs.where(F.col("theme_a") != F.col("theme_b"))

@@ -77,7 +77,8 @@ def normalize_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_keep_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = load(spark, tables_dir, "raw_reviews").select("seq", "review_id", "review_text", "rating", "review_date", "bank_code", "bank_name")
-    return C.dedup_keep_first(raw, ["review_id"], ["seq"])
+    deduped, _ = C.dedup_with_report(raw, ["review_id"], ["seq"])
+    return deduped
 
 
 def strip_punctuation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,7 +465,9 @@ def bank_theme_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     top five themes of each bank with mentions, mean score and positive share."""
     raw = spread(load(spark, tables_dir, "raw_reviews").select("seq", "review_id", "review_text", "bank_name"))
     clean = C.filter_short_reviews(C.add_clean_text(raw))
-    clean = C.dedup_keep_first(clean, ["review_id", "clean_text"], ["seq"])
+    # Score and tag before the dedup shuffle: both depend only on clean_text, which is part of
+    # the dedup key, so the text work runs with the input's parallelism.
     scored = score_reviews(clean, load(spark, tables_dir, "polarity_words"), THRESHOLD)
     themed = TH.assign_themes(scored, load(spark, tables_dir, "theme_keywords"), "clean_text")
-    return TH.bank_theme_sentiment(themed)
+    first = C.dedup_keep_first(themed.drop("review_text"), ["review_id", "clean_text"], ["seq"])
+    return TH.bank_theme_sentiment(first)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.themes import taxonomy_rules, theme_list, theme_score_array
+from reviewlens.operators.themes import taxonomy_rules, with_folded_theme_list, with_theme_scores
 from reviewlens.sources.warehouse import table_exists
 from reviewlens.streaming.ingest import current_versions, latest_changes, read_payload_stream, write_batch_partition
 
@@ -54,9 +54,10 @@ def run_theme_mentions(spark: SparkSession, source: str, taxonomy: DataFrame, ta
     if rules is None:
         raise ValueError("the taxonomy is too large to fold into the streaming projection")
     stream = read_payload_stream(spark, source, max_files_per_trigger)
-    themes = theme_list(theme_score_array(F.lower(F.col("content")), rules)).alias("themes")
+    scored, cols = with_theme_scores(stream.withColumn("_lt", F.lower(F.col("content"))), F.col("_lt"), rules)
+    tagged = with_folded_theme_list(scored, cols, "themes")
     q = (
-        current_versions(stream, [themes])
+        current_versions(tagged, [F.col("themes")])
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, table_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/theme_mentions")
