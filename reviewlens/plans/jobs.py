@@ -23,7 +23,7 @@ from reviewlens.plans import insights as I
 from reviewlens.plans.preprocess import preprocess_reviews, run_preprocessing
 from reviewlens.plans.sentiment_run import SCORED_COLUMNS, run_sentiment_analysis, score_reviews
 from reviewlens.plans.thematic_run import THEMED_COLUMNS, run_thematic_analysis
-from reviewlens.session import load, spread, work_dir
+from reviewlens.session import checkpoint_root, load, spread, work_dir
 from reviewlens.sources.landing import collect_app_info, land_review_payloads
 from reviewlens.sources.reports import write_text_digest
 from reviewlens.sources.warehouse import read_table
@@ -40,9 +40,15 @@ def stored_with_banks(spark: SparkSession, tables_dir: str, how: str = "left") -
     return W.with_bank_name(load(spark, tables_dir, "stored_reviews"), load(spark, tables_dir, "stored_banks"), how)
 
 
-def themed_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored reviews with bank name and the themes of their review text."""
-    return TH.assign_themes(spread(stored_with_banks(spark, tables_dir)), load(spark, tables_dir, "theme_keywords"))
+def themed_stored(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
+    """Stored reviews with bank name and the themes of their review text. Theme reports read
+    this table several times (totals, counts, tops, examples), so it is checkpointed into the
+    shared checkpoint folder once instead of being re-tagged by every branch."""
+    themed = TH.assign_themes(spread(stored_with_banks(spark, tables_dir)), load(spark, tables_dir, "theme_keywords"))
+    if not materialize:
+        return themed
+    checkpoint_root(spark)
+    return themed.checkpoint(eager=True)
 
 
 def processed(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
