@@ -233,6 +233,65 @@ STRIPPED_TEXT_SQL = """
 SELECT seq, regexp_replace(lower(review_text), '[^\\p{L}\\p{N}_\\s]', '', 'g') AS text FROM raw_reviews
 """
 
+CLEANED_TEXT_SQL = """
+SELECT seq, trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+         lower(regexp_replace(coalesce(review_text, ''), '^\\s+|\\s+$', '', 'g')),
+         '(http|www\\.)\\S+', '', 'g'), '[\\x{1F300}-\\x{1F64F}\\x{1F680}-\\x{1FAFF}]', '', 'g'),
+         '[^a-z0-9.,!? ]', ' ', 'g'), ' {2,}', ' ', 'g')) AS clean_text
+FROM raw_reviews
+"""
+
+STOPWORD_FREE_TOKENS_SQL = """
+WITH s AS (SELECT list(word) AS stops FROM stopwords)
+SELECT review_id, list_filter(regexp_extract_all(lower(coalesce(review_text, '')), '[\\p{L}\\p{N}_]+'),
+       lambda w: regexp_full_match(w, '[a-z]+') AND NOT list_contains(s.stops, w)) AS tokens
+FROM stored_reviews, s
+"""
+
+NORMALIZED_DATES_SQL = """
+SELECT seq, CASE
+  WHEN regexp_full_match(review_date, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(review_date, '%Y-%m-%d') IS NOT NULL
+    THEN CAST(try_strptime(review_date, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match(review_date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') AND try_strptime(review_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    THEN CAST(try_strptime(review_date, '%Y-%m-%d %H:%M:%S') AS DATE)
+  WHEN regexp_full_match(review_date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}') AND try_strptime(substr(review_date, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+    THEN CAST(try_strptime(substr(review_date, 1, 10), '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match(review_date, '\\d{2}/\\d{2}/\\d{4}') AND try_strptime(review_date, '%d/%m/%Y') IS NOT NULL
+    THEN CAST(try_strptime(review_date, '%d/%m/%Y') AS DATE)
+  ELSE DATE '2024-02-01' END AS review_date
+FROM raw_reviews
+"""
+
+PROCESSED_REVIEWS_SQL = """
+WITH m AS (
+  SELECT bank_name, median(rating) AS med FROM raw_reviews
+  WHERE bank_name IS NOT NULL AND rating IS NOT NULL GROUP BY bank_name
+), c AS (
+  SELECT r.seq, r.review_id, r.review_text, coalesce(r.rating, m.med) AS rating,
+    CASE
+      WHEN regexp_full_match(r.review_date, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(r.review_date, '%Y-%m-%d') IS NOT NULL
+        THEN CAST(try_strptime(r.review_date, '%Y-%m-%d') AS DATE)
+      WHEN regexp_full_match(r.review_date, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') AND try_strptime(r.review_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+        THEN CAST(try_strptime(r.review_date, '%Y-%m-%d %H:%M:%S') AS DATE)
+      WHEN regexp_full_match(r.review_date, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{2}:\\d{2}') AND try_strptime(substr(r.review_date, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+        THEN CAST(try_strptime(substr(r.review_date, 1, 10), '%Y-%m-%d') AS DATE)
+      WHEN regexp_full_match(r.review_date, '\\d{2}/\\d{2}/\\d{4}') AND try_strptime(r.review_date, '%d/%m/%Y') IS NOT NULL
+        THEN CAST(try_strptime(r.review_date, '%d/%m/%Y') AS DATE)
+      ELSE DATE '2024-02-01' END AS review_date,
+    r.bank_code, r.bank_name, r.source, coalesce(r.reply_content, '') AS reply_content,
+    coalesce(r.review_version, 'N/A') AS review_version, r.user_name, r.thumbs_up,
+    trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+         lower(regexp_replace(coalesce(r.review_text, ''), '^\\s+|\\s+$', '', 'g')),
+         '(http|www\\.)\\S+', '', 'g'), '[\\x{1F300}-\\x{1F64F}\\x{1F680}-\\x{1FAFF}]', '', 'g'),
+         '[^a-z0-9.,!? ]', ' ', 'g'), ' {2,}', ' ', 'g')) AS clean_text
+  FROM raw_reviews r LEFT JOIN m USING (bank_name)
+)
+SELECT *, length(clean_text)::BIGINT AS text_length FROM c
+WHERE length(clean_text) > 5
+QUALIFY row_number() OVER (PARTITION BY review_id, clean_text ORDER BY seq) = 1
+ORDER BY review_date, seq
+"""
+
 REFERENCE_SQL = {
     "sentiment_overall": SENTIMENT_OVERALL_SQL,
     "sentiment_by_rating": SENTIMENT_BY_RATING_SQL,
@@ -260,4 +319,8 @@ REFERENCE_SQL = {
     "theme_scores": THEME_SCORES_SQL,
     "assign_themes": ASSIGNED_THEMES_SQL,
     "strip_punctuation": STRIPPED_TEXT_SQL,
+    "clean_text": CLEANED_TEXT_SQL,
+    "tokenize": STOPWORD_FREE_TOKENS_SQL,
+    "normalize_dates": NORMALIZED_DATES_SQL,
+    "preprocess_reviews": PROCESSED_REVIEWS_SQL,
 }

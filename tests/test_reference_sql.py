@@ -6,7 +6,7 @@ from reviewlens.plans import jobs
 from reviewlens.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows
 
-ORDERED = {"sort_reviews", "latest_reviews", "bank_rating_report", "bank_sentiment_report"}
+ORDERED = {"sort_reviews", "latest_reviews", "bank_rating_report", "bank_sentiment_report", "preprocess_reviews"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
