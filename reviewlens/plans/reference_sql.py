@@ -292,6 +292,67 @@ QUALIFY row_number() OVER (PARTITION BY review_id, clean_text ORDER BY seq) = 1
 ORDER BY review_date, seq
 """
 
+# Lexicon scoring over a table ``docs(id, text)``: tokens split on white space and stripped of
+# surrounding non-word characters; hits multiplied by a preceding intensifier and by -0.5 after
+# a negator; the mean of the clamped hit values (0.0 without hits).
+_LEXICON_SCORING = r"""
+lex AS (
+  SELECT map(list(word) FILTER (WHERE polarity IS NOT NULL), list(polarity) FILTER (WHERE polarity IS NOT NULL)) AS pol,
+         map(list(word) FILTER (WHERE intensity IS NOT NULL), list(intensity) FILTER (WHERE intensity IS NOT NULL)) AS inten,
+         list(word) FILTER (WHERE negates) AS negs
+  FROM polarity_words
+), toks AS (
+  SELECT d.id,
+         list_filter(list_transform(string_split_regex(lower(coalesce(d.text, '')), '\s+'),
+                     lambda t: regexp_replace(t, '^[^\p{L}\p{N}'']+|[^\p{L}\p{N}'']+$', '', 'g')), lambda t: length(t) > 0) AS t,
+         lex.pol, lex.inten, lex.negs
+  FROM docs d, lex
+), vals AS (
+  SELECT id,
+    list_filter(list_transform(t, lambda x, i:
+      CASE WHEN pol[x] IS NULL THEN NULL ELSE
+        greatest(-1.0, least(1.0,
+          pol[x] * coalesce(CASE WHEN i > 1 THEN inten[t[i - 1]] END, 1.0)
+          * CASE WHEN (CASE WHEN i > 1 THEN inten[t[i - 1]] END) IS NOT NULL
+                 THEN (CASE WHEN i > 2 AND list_contains(negs, t[i - 2]) THEN -0.5 ELSE 1.0 END)
+                 ELSE (CASE WHEN i > 1 AND list_contains(negs, t[i - 1]) THEN -0.5 ELSE 1.0 END) END))
+      END), lambda v: v IS NOT NULL) AS v
+  FROM toks
+), scores AS (
+  SELECT id, coalesce(list_avg(v), 0.0) AS score, len(v)::BIGINT AS hits FROM vals
+)
+"""
+
+LEXICON_SCORES_SQL = (
+    "WITH docs AS (SELECT review_id AS id, review_text AS text FROM stored_reviews),"
+    + _LEXICON_SCORING
+    + "SELECT id AS review_id, score AS lexicon_score, hits FROM scores"
+)
+
+AGREEMENT_RATE_SQL = (
+    "WITH docs AS (SELECT review_id AS id, review_text AS text FROM stored_reviews),"
+    + _LEXICON_SCORING
+    + """
+SELECT count(*)::BIGINT AS total, count_if(r.sentiment_label = l.label)::BIGINT AS agreements,
+       count_if(r.sentiment_label = l.label) / count(*) AS agreement_rate,
+       100.0 * count_if(r.sentiment_label = l.label) / count(*) AS agreement_percent
+FROM stored_reviews r JOIN (
+  SELECT id, CASE WHEN score > 0.5 THEN 'positive' WHEN score < -0.5 THEN 'negative' ELSE 'neutral' END AS label FROM scores
+) l ON l.id = r.review_id
+"""
+)
+
+SCORED_REVIEWS_SQL = (
+    "WITH processed AS (" + PROCESSED_REVIEWS_SQL.replace("ORDER BY review_date, seq", "") + "), "
+    + "docs AS (SELECT seq AS id, clean_text AS text FROM processed),"
+    + _LEXICON_SCORING
+    + """
+SELECT p.seq, p.review_id, p.bank_name, p.rating, p.review_date, p.clean_text, s.score AS sentiment_score,
+       CASE WHEN s.score > 0.5 THEN 'positive' WHEN s.score < -0.5 THEN 'negative' ELSE 'neutral' END AS sentiment_label
+FROM processed p JOIN scores s ON s.id = p.seq
+"""
+)
+
 REFERENCE_SQL = {
     "sentiment_overall": SENTIMENT_OVERALL_SQL,
     "sentiment_by_rating": SENTIMENT_BY_RATING_SQL,
@@ -323,4 +384,7 @@ REFERENCE_SQL = {
     "tokenize": STOPWORD_FREE_TOKENS_SQL,
     "normalize_dates": NORMALIZED_DATES_SQL,
     "preprocess_reviews": PROCESSED_REVIEWS_SQL,
+    "lexicon_sentiment": LEXICON_SCORES_SQL,
+    "agreement_rate": AGREEMENT_RATE_SQL,
+    "sentiment_analysis_run": SCORED_REVIEWS_SQL,
 }
