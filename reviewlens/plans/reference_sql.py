@@ -353,6 +353,93 @@ FROM processed p JOIN scores s ON s.id = p.seq
 """
 )
 
+# Stored reviews with their bank name and theme list (as assigned above), one row per review.
+_THEMED_STORED = """
+scored_themes AS (
+  SELECT r.review_id, k.theme,
+         sum(CASE WHEN len(list_filter(string_split_regex(k.keyword, '\\s+'), lambda x: x <> '')) >= 2 THEN 2 ELSE 1 END) AS score
+  FROM stored_reviews r JOIN theme_keywords k ON contains(lower(r.review_text), lower(k.keyword))
+  GROUP BY r.review_id, k.theme
+), theme_rank AS (SELECT theme, min(theme_order) AS theme_order FROM theme_keywords GROUP BY theme),
+ranked_themes AS (
+  SELECT s.review_id, s.theme, row_number() OVER (PARTITION BY s.review_id ORDER BY s.score DESC, o.theme_order, s.theme) AS rn
+  FROM scored_themes s JOIN theme_rank o USING (theme)
+), themed AS (
+  SELECT r.review_id, b.bank_name, r.rating, r.sentiment_label, r.sentiment_score, r.review_date, r.review_text,
+         coalesce((SELECT list(theme ORDER BY rn) FROM ranked_themes x WHERE x.review_id = r.review_id AND rn <= 3), ['General Feedback']) AS themes
+  FROM stored_reviews r LEFT JOIN stored_banks b USING (bank_id)
+), mentions AS (SELECT review_id, bank_name, rating, sentiment_label, sentiment_score, unnest(themes) AS theme FROM themed)
+"""
+
+THEME_DISTRIBUTION_SQL = "WITH " + _THEMED_STORED + """
+SELECT rank::INTEGER AS rank, theme, mentions, 100.0 * mentions / (SELECT count(*) FROM themed) AS percent_of_reviews,
+       100.0 * mentions / (SELECT count(*) FROM mentions) AS percent_of_mentions
+FROM (SELECT theme, count(*)::BIGINT AS mentions, row_number() OVER (ORDER BY count(*) DESC, theme) AS rank FROM mentions GROUP BY theme)
+WHERE rank <= 10
+"""
+
+THEME_OVERVIEW_SQL = "WITH " + _THEMED_STORED + """
+SELECT count(*)::BIGINT AS total_reviews, count_if(len(themes) > 0)::BIGINT AS reviews_with_themes,
+       100.0 * count_if(len(themes) > 0) / count(*) AS with_themes_percent,
+       (SELECT count(DISTINCT theme) FROM mentions)::BIGINT AS unique_themes,
+       sum(len(themes)) / count(*) AS themes_per_review,
+       sum(len(themes)) / nullif(count_if(len(themes) > 0), 0) AS themes_per_tagged_review
+FROM themed
+"""
+
+TOP_THEMES_BY_BANK_SQL = "WITH " + _THEMED_STORED + """, per_bank AS (
+  SELECT bank_name, count(*)::BIGINT AS total_reviews FROM themed WHERE bank_name IS NOT NULL GROUP BY bank_name
+), counts AS (
+  SELECT bank_name, theme, count(*)::BIGINT AS mentions,
+         row_number() OVER (PARTITION BY bank_name ORDER BY count(*) DESC, theme) AS rank,
+         count(*) OVER (PARTITION BY bank_name) AS unique_themes
+  FROM mentions WHERE bank_name IS NOT NULL GROUP BY bank_name, theme
+), top AS (SELECT * FROM counts WHERE rank <= 5),
+pads AS (
+  SELECT p.bank_name, coalesce(t.n, 0) + 1 AS rank, 'General Feedback' AS theme, 0::BIGINT AS mentions, coalesce(t.u, 0) AS unique_themes
+  FROM per_bank p LEFT JOIN (SELECT bank_name, count(*) AS n, max(unique_themes) AS u, bool_or(theme = 'General Feedback') AS gf FROM top GROUP BY bank_name) t USING (bank_name)
+  WHERE coalesce(t.n, 0) < 2 AND NOT coalesce(t.gf, false)
+)
+SELECT x.bank_name, x.rank::INTEGER AS rank, x.theme, x.mentions, p.total_reviews, x.unique_themes::BIGINT AS unique_themes
+FROM (SELECT bank_name, rank, theme, mentions, unique_themes FROM top UNION ALL SELECT * FROM pads) x JOIN per_bank p USING (bank_name)
+"""
+
+THEME_LABEL_COUNTS_SQL = "WITH " + _THEMED_STORED + """, top AS (
+  SELECT theme FROM mentions GROUP BY theme ORDER BY count(*) DESC, theme LIMIT 5
+), labels AS (SELECT unnest(['positive', 'negative', 'neutral']) AS sentiment_label)
+SELECT t.theme, l.sentiment_label,
+       (SELECT count(*) FROM mentions m WHERE m.theme = t.theme AND m.sentiment_label = l.sentiment_label)::BIGINT AS reviews
+FROM top t, labels l
+"""
+
+TOP_THEMES_BY_POLARITY_SQL = "WITH " + _THEMED_STORED + """
+SELECT sentiment_label, rank::INTEGER AS rank, theme, mentions, 100.0 * mentions / all_mentions AS percent
+FROM (
+  SELECT sentiment_label, theme, count(*)::BIGINT AS mentions,
+         row_number() OVER (PARTITION BY sentiment_label ORDER BY count(*) DESC, theme) AS rank,
+         sum(count(*)) OVER (PARTITION BY sentiment_label) AS all_mentions
+  FROM mentions WHERE sentiment_label IN ('positive', 'negative') GROUP BY sentiment_label, theme
+) WHERE rank <= 3
+"""
+
+THEME_SENTIMENT_SQL = "WITH " + _THEMED_STORED + """
+SELECT theme, mentions, avg_score, row_number() OVER (ORDER BY avg_score DESC NULLS LAST, theme)::INTEGER AS rank
+FROM (SELECT theme, count(*)::BIGINT AS mentions, avg(sentiment_score) AS avg_score FROM mentions GROUP BY theme HAVING count(*) >= 5)
+"""
+
+DRIVERS_AND_PAIN_POINTS_SQL = """
+WITH r AS (
+  SELECT b.bank_name,
+         CASE WHEN r.rating >= 4 THEN 'driver' WHEN r.rating <= 2 THEN 'pain_point' END AS kind,
+         string_split_regex(regexp_replace(lower(r.review_text), '[^\\p{L}\\p{N}_\\s]', '', 'g'), '\\s+') AS words
+  FROM stored_reviews r JOIN stored_banks b USING (bank_id)
+), w AS (SELECT bank_name, kind, unnest(words) AS word FROM r WHERE kind IS NOT NULL)
+SELECT bank_name, kind, rank::INTEGER AS rank, word, n AS count FROM (
+  SELECT bank_name, kind, word, count(*)::BIGINT AS n, row_number() OVER (PARTITION BY bank_name, kind ORDER BY count(*) DESC, word) AS rank
+  FROM w WHERE length(word) > 3 GROUP BY bank_name, kind, word
+) WHERE rank <= 5
+"""
+
 REFERENCE_SQL = {
     "sentiment_overall": SENTIMENT_OVERALL_SQL,
     "sentiment_by_rating": SENTIMENT_BY_RATING_SQL,
@@ -387,4 +474,11 @@ REFERENCE_SQL = {
     "lexicon_sentiment": LEXICON_SCORES_SQL,
     "agreement_rate": AGREEMENT_RATE_SQL,
     "sentiment_analysis_run": SCORED_REVIEWS_SQL,
+    "theme_distribution": THEME_DISTRIBUTION_SQL,
+    "theme_overview": THEME_OVERVIEW_SQL,
+    "top_themes_by_bank": TOP_THEMES_BY_BANK_SQL,
+    "theme_label_counts": THEME_LABEL_COUNTS_SQL,
+    "top_themes_by_polarity": TOP_THEMES_BY_POLARITY_SQL,
+    "theme_sentiment": THEME_SENTIMENT_SQL,
+    "drivers_and_pain_points": DRIVERS_AND_PAIN_POINTS_SQL,
 }
