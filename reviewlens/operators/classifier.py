@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import NEUTRAL
 
 
-def fit_text_classifier(train: DataFrame, text_column: str = "review_text", label_column: str = "sentiment_label", features: int = 1 << 16, max_iter: int = 50, max_chars: int = 512) -> PipelineModel:
+def fit_text_classifier(train: DataFrame, text_column: str = "review_text", label_column: str = "sentiment_label", features: int = 1 << 16, max_iter: int = 50, max_chars: int = 512, reg_param: float = 0.1) -> PipelineModel:
     """Tokens → hashed term counts → IDF → multinomial logistic regression."""
     data = train.where(F.col(label_column).isNotNull()).select(
         F.substring(F.coalesce(F.col(text_column), F.lit("")), 1, max_chars).alias("_text"), F.col(label_column).alias("_label")
@@ -29,7 +29,7 @@ def fit_text_classifier(train: DataFrame, text_column: str = "review_text", labe
         RegexTokenizer(inputCol="_text", outputCol="_tok", pattern="[^a-z0-9']+", toLowercase=True),
         HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="_x"),
-        LogisticRegression(featuresCol="_x", labelCol="_y", predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw", family="multinomial", maxIter=max_iter),
+        LogisticRegression(featuresCol="_x", labelCol="_y", predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw", family="multinomial", maxIter=max_iter, regParam=reg_param),
         IndexToString(inputCol="_pred", outputCol="_pred_label", labels=indexer.labels),
     ]
     return Pipeline(stages=stages).fit(data)
