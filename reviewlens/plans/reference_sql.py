@@ -387,7 +387,9 @@ SELECT count(*)::BIGINT AS total_reviews, count_if(len(themes) > 0)::BIGINT AS r
 FROM themed
 """
 
-TOP_THEMES_BY_BANK_SQL = "WITH " + _THEMED_STORED + """, per_bank AS (
+# Per bank: top five themes by mentions (ties by theme) plus the general theme with 0 mentions
+# when a bank has fewer than two and does not list it; with totals and distinct themes.
+_PADDED_BANK_TOPS = """, per_bank AS (
   SELECT bank_name, count(*)::BIGINT AS total_reviews FROM themed WHERE bank_name IS NOT NULL GROUP BY bank_name
 ), counts AS (
   SELECT bank_name, theme, count(*)::BIGINT AS mentions,
@@ -399,9 +401,14 @@ pads AS (
   SELECT p.bank_name, coalesce(t.n, 0) + 1 AS rank, 'General Feedback' AS theme, 0::BIGINT AS mentions, coalesce(t.u, 0) AS unique_themes
   FROM per_bank p LEFT JOIN (SELECT bank_name, count(*) AS n, max(unique_themes) AS u, bool_or(theme = 'General Feedback') AS gf FROM top GROUP BY bank_name) t USING (bank_name)
   WHERE coalesce(t.n, 0) < 2 AND NOT coalesce(t.gf, false)
+), tops AS (
+  SELECT x.bank_name, x.rank::INTEGER AS rank, x.theme, x.mentions, p.total_reviews, x.unique_themes::BIGINT AS unique_themes
+  FROM (SELECT bank_name, rank, theme, mentions, unique_themes FROM top UNION ALL SELECT * FROM pads) x JOIN per_bank p USING (bank_name)
 )
-SELECT x.bank_name, x.rank::INTEGER AS rank, x.theme, x.mentions, p.total_reviews, x.unique_themes::BIGINT AS unique_themes
-FROM (SELECT bank_name, rank, theme, mentions, unique_themes FROM top UNION ALL SELECT * FROM pads) x JOIN per_bank p USING (bank_name)
+"""
+
+TOP_THEMES_BY_BANK_SQL = "WITH " + _THEMED_STORED + _PADDED_BANK_TOPS + """
+SELECT bank_name, rank, theme, mentions, total_reviews, unique_themes FROM tops
 """
 
 THEME_LABEL_COUNTS_SQL = "WITH " + _THEMED_STORED + """, top AS (
@@ -440,6 +447,73 @@ SELECT bank_name, kind, rank::INTEGER AS rank, word, n AS count FROM (
 ) WHERE rank <= 5
 """
 
+_BANK_TOP_THEMES = """, bank_counts AS (
+  SELECT bank_name, theme, count(*)::BIGINT AS mentions,
+         row_number() OVER (PARTITION BY bank_name ORDER BY count(*) DESC, theme) AS rank
+  FROM mentions WHERE bank_name IS NOT NULL GROUP BY bank_name, theme
+), bank_top AS (SELECT * FROM bank_counts WHERE rank <= 5)
+"""
+
+BANK_THEME_MATRIX_SQL = "WITH " + _THEMED_STORED + _BANK_TOP_THEMES + """
+SELECT b.bank_name, a.theme, coalesce(t.mentions, 0)::BIGINT AS mentions
+FROM (SELECT DISTINCT bank_name FROM themed WHERE bank_name IS NOT NULL) b
+CROSS JOIN (SELECT DISTINCT theme FROM bank_top) a
+LEFT JOIN bank_top t ON t.bank_name = b.bank_name AND t.theme = a.theme
+"""
+
+THEME_COOCCURRENCE_SQL = "WITH " + _THEMED_STORED + """, multi AS (
+  SELECT review_id, themes FROM themed WHERE len(list_distinct(themes)) >= 2
+), top AS (
+  SELECT theme FROM (SELECT unnest(list_distinct(themes)) AS theme FROM multi) GROUP BY theme ORDER BY count(*) DESC, theme LIMIT 10
+)
+SELECT a.theme AS theme_a, b.theme AS theme_b,
+       CASE WHEN a.theme = b.theme THEN 0
+            ELSE (SELECT count(*) FROM multi m WHERE list_contains(m.themes, a.theme) AND list_contains(m.themes, b.theme)) END::BIGINT AS reviews
+FROM top a CROSS JOIN top b
+"""
+
+THEME_RATING_STATS_SQL = "WITH " + _THEMED_STORED + """, top AS (
+  SELECT theme FROM mentions GROUP BY theme ORDER BY count(*) DESC, theme LIMIT 5
+)
+SELECT m.theme, count(*)::BIGINT AS n, min(m.rating) AS min_rating,
+       quantile_cont(m.rating, 0.25) AS q1, quantile_cont(m.rating, 0.5) AS median,
+       quantile_cont(m.rating, 0.75) AS q3, max(m.rating) AS max_rating
+FROM mentions m JOIN top USING (theme) WHERE m.rating IS NOT NULL GROUP BY m.theme
+"""
+
+POSITIVE_VS_NEGATIVE_THEMES_SQL = "WITH " + _THEMED_STORED + """, pos AS (
+  SELECT theme, count(*)::BIGINT AS n FROM mentions WHERE sentiment_label = 'positive' GROUP BY theme ORDER BY n DESC, theme LIMIT 5
+), neg AS (
+  SELECT theme, count(*)::BIGINT AS n FROM mentions WHERE sentiment_label = 'negative' GROUP BY theme ORDER BY n DESC, theme LIMIT 5
+)
+SELECT coalesce(p.theme, n.theme) AS theme, coalesce(p.n, 0)::BIGINT AS positive_mentions, coalesce(n.n, 0)::BIGINT AS negative_mentions
+FROM pos p FULL OUTER JOIN neg n ON p.theme = n.theme
+WHERE (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
+"""
+
+THEME_EXAMPLES_SQL = "WITH " + _THEMED_STORED + _BANK_TOP_THEMES + """
+SELECT bank_name, theme, example_rank::INTEGER AS example_rank, review_id,
+       CASE WHEN length(review_text) > 100 THEN substr(review_text, 1, 100) || '...' ELSE review_text END AS example
+FROM (
+  SELECT m.bank_name, m.theme, t.review_id, t.review_text,
+         row_number() OVER (PARTITION BY m.bank_name, m.theme ORDER BY t.review_date NULLS LAST, t.review_id) AS example_rank
+  FROM mentions m JOIN themed t USING (review_id) JOIN bank_top b ON b.bank_name = m.bank_name AND b.theme = m.theme
+) WHERE example_rank <= 3
+"""
+
+THEME_METRICS_SQL = "WITH " + _THEMED_STORED + _PADDED_BANK_TOPS + """
+SELECT bank_name, max(total_reviews) AS total_reviews,
+       coalesce(max(theme) FILTER (WHERE rank = 1), '') AS top_theme,
+       coalesce(max(mentions) FILTER (WHERE rank = 1), 0)::BIGINT AS top_theme_count,
+       coalesce(100.0 * max(mentions) FILTER (WHERE rank = 1) / max(total_reviews), 0.0) AS top_theme_percentage,
+       coalesce(max(theme) FILTER (WHERE rank = 2), '') AS second_theme,
+       coalesce(max(mentions) FILTER (WHERE rank = 2), 0)::BIGINT AS second_theme_count,
+       coalesce(100.0 * max(mentions) FILTER (WHERE rank = 2) / max(total_reviews), 0.0) AS second_theme_percentage,
+       max(unique_themes)::BIGINT AS unique_themes,
+       100.0 * sum(mentions) / max(total_reviews) AS theme_coverage_percentage
+FROM tops GROUP BY bank_name
+"""
+
 REFERENCE_SQL = {
     "sentiment_overall": SENTIMENT_OVERALL_SQL,
     "sentiment_by_rating": SENTIMENT_BY_RATING_SQL,
@@ -481,4 +555,10 @@ REFERENCE_SQL = {
     "top_themes_by_polarity": TOP_THEMES_BY_POLARITY_SQL,
     "theme_sentiment": THEME_SENTIMENT_SQL,
     "drivers_and_pain_points": DRIVERS_AND_PAIN_POINTS_SQL,
+    "bank_theme_matrix": BANK_THEME_MATRIX_SQL,
+    "theme_cooccurrence": THEME_COOCCURRENCE_SQL,
+    "theme_rating_stats": THEME_RATING_STATS_SQL,
+    "positive_vs_negative_themes": POSITIVE_VS_NEGATIVE_THEMES_SQL,
+    "theme_examples": THEME_EXAMPLES_SQL,
+    "theme_metrics": THEME_METRICS_SQL,
 }
