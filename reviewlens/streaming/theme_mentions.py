@@ -1,50 +1,89 @@
 """Running theme mention counts per app over the payload stream.
 
-Each review counts once, under the themes of its current version. The stream keeps current
-versions in state (as the ingest stream does) with their theme list. Per micro-batch the
-sink looks up the previous version of just the changed ids, turns old and new theme lists
-into -1/+1 deltas per (app, theme), and writes the batch's counts snapshot as the previous
-snapshot plus the deltas. Snapshots are written per batch id and computed only from earlier
-batches, so a replayed batch rewrites the same snapshot.
+Each review counts once, under the themes of its current version. A stateful operator keyed
+by review id (``applyInPandasWithState``) keeps the current version's order key, app and
+theme list; when a micro-batch brings a newer version it emits -1 for the old (app, theme)
+pairs and +1 for the new ones, so no earlier data is re-read. The sink adds a batch's deltas
+to the previous counts snapshot and writes the result as that batch's snapshot. Snapshots
+are derived only from earlier batches, and the operator state is committed with the batch,
+so a replayed batch rewrites the same snapshot: restarts neither lose nor double counts.
 """
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.operators.themes import taxonomy_rules, with_folded_theme_list, with_theme_scores
 from reviewlens.sources.warehouse import table_exists
-from reviewlens.streaming.ingest import current_versions, latest_changes, read_payload_stream, write_batch_partition
+from reviewlens.streaming.ingest import has_review_id, read_payload_stream, version_order
+
+DELTA_SCHEMA = "app_id string, theme string, d bigint"
+STATE_SCHEMA = "order_key string, app_id string, themes string"
+ORDER_FIELDS = ["no_at", "at_desc", "fetched_desc", "country", "attempt", "content", "app_id", "score"]
+
+
+def _plain(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    return v.item() if hasattr(v, "item") else v
 
 
-def _deltas(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select(F.col("cur.app_id").alias("app_id"), F.explode(F.array_distinct("cur.themes")).alias("theme"), F.lit(sign).cast("bigint").alias("d"))
+def order_key(values) -> list:
+    """The version order as a JSON-safe list; a null field sorts before any value, as in
+    Spark's struct ordering."""
+    out = []
+    for v in values:
+        v = _plain(v)
+        out.append([v is not None, v if not isinstance(v, float) or not v.is_integer() else int(v)])
+    return out
 
 
-def _previous(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+def emit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per review id: when the batch holds a version earlier in the order than the stored
+    one (or there is none), emit -1 per old (app, theme) and +1 per new one."""
+    best_key, best = None, None
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            k = order_key([rec[f] for f in ORDER_FIELDS])
+            if best_key is None or k < best_key:
+                best_key, best = k, rec
+    if best is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and json.loads(old[0]) <= best_key:
+        return
+    rows = []
+    if old is not None:
+        rows += [(old[1], t, -1) for t in json.loads(old[2])]
+    themes = list(dict.fromkeys(best["themes"]))
+    rows += [(best["app_id"], t, 1) for t in themes]
+    state.update((json.dumps(best_key), best["app_id"], json.dumps(themes)))
+    yield pd.DataFrame(rows, columns=["app_id", "theme", "d"])
+
+
+def _previous_counts(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     if not table_exists(spark, folder):
         return None
     earlier = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-    return earlier
-
-
-def apply_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    spark = batch.sparkSession
-    changes_dir, counts_dir = f"{table_dir}/changes", f"{table_dir}/counts"
-    prev_changes = _previous(spark, changes_dir, batch_id)
-    deltas = _deltas(batch, 1)
-    if prev_changes is not None:
-        old = latest_changes(prev_changes.join(batch.select("review_id"), "review_id", "left_semi"))
-        deltas = deltas.unionByName(_deltas(old, -1))
-    prev_counts = _previous(spark, counts_dir, batch_id)
-    if prev_counts is not None:
-        last = prev_counts.select(F.max("batch_id")).first()[0]
-        if last is not None:
-            deltas = deltas.unionByName(prev_counts.where(F.col("batch_id") == last).select("app_id", "theme", F.col("reviews").alias("d")))
-    counts = deltas.groupBy("app_id", "theme").agg(F.sum("d").cast("bigint").alias("reviews")).where(F.col("reviews") > 0)
+    last = earlier.select(F.max("batch_id")).first()[0]
+    return None if last is None else earlier.where(F.col("batch_id") == last).select("app_id", "theme", F.col("reviews").alias("d"))
+
+
+def apply_deltas(deltas: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Writes this batch's counts snapshot: the previous snapshot plus the batch's deltas."""
+    spark = deltas.sparkSession
+    counts_dir = f"{table_dir}/counts"
+    previous = _previous_counts(spark, counts_dir, batch_id)
+    merged = deltas if previous is None else deltas.unionByName(previous)
+    counts = merged.groupBy("app_id", "theme").agg(F.sum("d").cast("bigint").alias("reviews")).where(F.col("reviews") > 0)
     counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
-    write_batch_partition(batch, changes_dir, batch_id)
 
 
 def run_theme_mentions(spark: SparkSession, source: str, taxonomy: DataFrame, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,13 +92,15 @@ def run_theme_mentions(spark: SparkSession, source: str, taxonomy: DataFrame, ta
     rules = taxonomy_rules(taxonomy)
     if rules is None:
         raise ValueError("the taxonomy is too large to fold into the streaming projection")
-    stream = read_payload_stream(spark, source, max_files_per_trigger)
+    stream = read_payload_stream(spark, source, max_files_per_trigger).where(has_review_id())
     scored, cols = with_theme_scores(stream.withColumn("_lt", F.lower(F.col("content"))), F.col("_lt"), rules)
     tagged = with_folded_theme_list(scored, cols, "themes")
+    order = version_order()
+    keyed = tagged.select("reviewId", "themes", *[order[f].alias(f) if f in ("no_at", "at_desc", "fetched_desc") else F.col(f) for f in ORDER_FIELDS])
+    deltas = keyed.groupBy("reviewId").applyInPandasWithState(emit_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     q = (
-        current_versions(tagged, [F.col("themes")])
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, table_dir))
+        deltas.writeStream.outputMode("append")
+        .foreachBatch(lambda df, batch_id: apply_deltas(df, batch_id, table_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/theme_mentions")
         .trigger(availableNow=True)
         .start()
