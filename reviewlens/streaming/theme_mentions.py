@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -92,6 +94,9 @@ def run_theme_mentions(spark: SparkSession, source: str, taxonomy: DataFrame, ta
     rules = taxonomy_rules(taxonomy)
     if rules is None:
         raise ValueError("the taxonomy is too large to fold into the streaming projection")
+    # Ship the state function with its helpers by value, so Python workers need not have
+    # this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     stream = read_payload_stream(spark, source, max_files_per_trigger).where(has_review_id())
     scored, cols = with_theme_scores(stream.withColumn("_lt", F.lower(F.col("content"))), F.col("_lt"), rules)
     tagged = with_folded_theme_list(scored, cols, "themes")
