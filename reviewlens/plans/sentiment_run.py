@@ -21,7 +21,7 @@ def score_reviews(processed: DataFrame, lexicon: DataFrame, threshold: float = 0
     return scored.withColumn("sentiment_label", threshold_label(F.col("sentiment_score"), threshold))
 
 
-def _as_array(df: DataFrame, order: list[str]) -> F.Column:
+def rows_as_array(df: DataFrame, order: list[str]) -> F.Column:
     """All (aggregated, small) rows of ``df`` as one sorted array of structs."""
     key = F.struct(*[F.col(c) for c in order], F.struct("*").alias("_row"))
     return df.select(F.transform(F.array_sort(F.collect_list(key)), lambda s: s["_row"])).scalar()
@@ -33,8 +33,8 @@ def sentiment_report(scored: DataFrame, method: str, threshold: float, run_time:
     spark = scored.sparkSession
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
     overall = M.sentiment_overall(scored, threshold).select(F.struct("*")).scalar()
-    by_rating = _as_array(M.sentiment_by_rating(scored), ["rating"])
-    by_bank = _as_array(M.sentiment_by_bank_rating(scored), ["bank_name", "rating"])
+    by_rating = rows_as_array(M.sentiment_by_rating(scored), ["rating"])
+    by_bank = rows_as_array(M.sentiment_by_bank_rating(scored), ["bank_name", "rating"])
     return spark.range(1).select(
         F.lit(run_time.isoformat()).alias("timestamp"),
         F.lit(method).alias("analysis_method"),

@@ -11,7 +11,7 @@ from reviewlens.operators import themes as TH
 from reviewlens.operators.keywords import extract_keywords
 from reviewlens.sources.csv import write_csv
 from reviewlens.sources.reports import write_json_report
-from reviewlens.plans.sentiment_run import _as_array
+from reviewlens.plans.sentiment_run import rows_as_array
 
 THEMED_COLUMNS = ["review_id", "clean_text", "keywords", "identified_themes", "bank_name", "rating"]
 
@@ -30,10 +30,10 @@ def theme_report(themed: DataFrame, taxonomy: DataFrame, top: DataFrame, example
     spark = themed.sparkSession
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
     overview = TH.theme_overview(themed).select(F.struct("*")).scalar()
-    top10 = _as_array(TH.theme_distribution(themed, 10), ["rank"])
-    definitions = _as_array(taxonomy.groupBy("theme").agg(F.min("theme_order").alias("theme_order"), F.min("description").alias("description")), ["theme_order", "theme"])
-    bank_top = _as_array(top, ["bank_name", "rank"])
-    bank_examples = _as_array(examples, ["bank_name", "theme", "example_rank"])
+    top10 = rows_as_array(TH.theme_distribution(themed, 10), ["rank"])
+    definitions = rows_as_array(taxonomy.groupBy("theme").agg(F.min("theme_order").alias("theme_order"), F.min("description").alias("description")), ["theme_order", "theme"])
+    bank_top = rows_as_array(top, ["bank_name", "rank"])
+    bank_examples = rows_as_array(examples, ["bank_name", "theme", "example_rank"])
     total = themed.select(F.count(F.lit(1))).scalar()
     compliance = TH.compliance_check(total, top, examples).select(F.struct("*")).scalar()
     return spark.range(1).select(
