@@ -251,3 +251,21 @@ def length_density(df: DataFrame, text_column: str = "review_text", bank_column:
     kernel = F.col("c") * F.exp(-F.pow((F.col("x") - F.col("x_i")) / F.col("h"), 2) / 2)
     dens = grid.join(counted, "bank_name").groupBy("bank_name", "point", "x", "n", "h").agg(F.sum(kernel).alias("_s"))
     return dens.select("bank_name", F.col("point").cast("int"), "x", (F.col("_s") / (F.col("n") * F.col("h") * F.lit((2 * 3.141592653589793) ** 0.5))).alias("density"))
+
+
+def monthly_sentiment_trend(df: DataFrame, bank_column: str = "bank_name") -> DataFrame:
+    """Per bank and calendar month of the review date: review count, mean score and the
+    positive and negative shares, for tracking how sentiment moves over time."""
+    month = F.date_trunc("month", F.col("review_date")).cast("date")
+    d = df.where(F.col(bank_column).isNotNull() & F.col("review_date").isNotNull())
+    g = d.groupBy(F.col(bank_column).alias("bank_name"), month.alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.avg(_score()).alias("avg_score"),
+        F.count_if(_label() == POSITIVE).alias("_pos"),
+        F.count_if(_label() == NEGATIVE).alias("_neg"),
+    )
+    return g.select(
+        "bank_name", "month", "reviews", "avg_score",
+        pct(F.col("_pos"), F.col("reviews")).alias("positive_percent"),
+        pct(F.col("_neg"), F.col("reviews")).alias("negative_percent"),
+    )

@@ -357,6 +357,10 @@ def sentiment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.sentiment_summary(stored_with_banks(spark, tables_dir))
 
 
+def monthly_sentiment_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.monthly_sentiment_trend(stored_with_banks(spark, tables_dir))
+
+
 def label_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.label_distribution(load(spark, tables_dir, "stored_reviews"))
 

@@ -514,6 +514,16 @@ SELECT bank_name, max(total_reviews) AS total_reviews,
 FROM tops GROUP BY bank_name
 """
 
+MONTHLY_SENTIMENT_TREND_SQL = """
+SELECT b.bank_name, CAST(date_trunc('month', r.review_date) AS DATE) AS month, count(*)::BIGINT AS reviews,
+       avg(r.sentiment_score) AS avg_score,
+       100.0 * count(*) FILTER (WHERE r.sentiment_label = 'positive') / count(*) AS positive_percent,
+       100.0 * count(*) FILTER (WHERE r.sentiment_label = 'negative') / count(*) AS negative_percent
+FROM stored_reviews r JOIN stored_banks b USING (bank_id)
+WHERE r.review_date IS NOT NULL
+GROUP BY b.bank_name, CAST(date_trunc('month', r.review_date) AS DATE)
+"""
+
 REFERENCE_SQL = {
     "sentiment_overall": SENTIMENT_OVERALL_SQL,
     "sentiment_by_rating": SENTIMENT_BY_RATING_SQL,
@@ -561,4 +571,5 @@ REFERENCE_SQL = {
     "positive_vs_negative_themes": POSITIVE_VS_NEGATIVE_THEMES_SQL,
     "theme_examples": THEME_EXAMPLES_SQL,
     "theme_metrics": THEME_METRICS_SQL,
+    "monthly_sentiment_trend": MONTHLY_SENTIMENT_TREND_SQL,
 }
