@@ -269,3 +269,18 @@ def monthly_sentiment_trend(df: DataFrame, bank_column: str = "bank_name") -> Da
         pct(F.col("_pos"), F.col("reviews")).alias("positive_percent"),
         pct(F.col("_neg"), F.col("reviews")).alias("negative_percent"),
     )
+
+
+def rating_label_mismatch(df: DataFrame, bank_column: str = "bank_name") -> DataFrame:
+    """Per bank: reviews whose stars and sentiment label disagree — rated 4 or more but
+    labelled negative, or rated 2 or less but labelled positive — with their share of the
+    bank's rated reviews. Such rows point at sarcasm, mis-scored text or wrong ratings."""
+    rated = df.where(F.col(bank_column).isNotNull() & F.col("rating").isNotNull())
+    high_neg = (F.col("rating") >= 4) & (_label() == NEGATIVE)
+    low_pos = (F.col("rating") <= 2) & (_label() == POSITIVE)
+    g = rated.groupBy(F.col(bank_column).alias("bank_name")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rated_reviews"),
+        F.count_if(high_neg).cast("bigint").alias("high_rating_negative"),
+        F.count_if(low_pos).cast("bigint").alias("low_rating_positive"),
+    )
+    return g.withColumn("mismatch_percent", pct(F.col("high_rating_negative") + F.col("low_rating_positive"), F.col("rated_reviews")))

@@ -361,6 +361,10 @@ def monthly_sentiment_trend_job(spark: SparkSession, tables_dir: str) -> DataFra
     return M.monthly_sentiment_trend(stored_with_banks(spark, tables_dir))
 
 
+def rating_label_mismatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.rating_label_mismatch(stored_with_banks(spark, tables_dir))
+
+
 def label_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.label_distribution(load(spark, tables_dir, "stored_reviews"))
 

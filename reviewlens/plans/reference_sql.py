@@ -524,6 +524,17 @@ WHERE r.review_date IS NOT NULL
 GROUP BY b.bank_name, CAST(date_trunc('month', r.review_date) AS DATE)
 """
 
+RATING_LABEL_MISMATCH_SQL = """
+SELECT b.bank_name, count(*)::BIGINT AS rated_reviews,
+       (count(*) FILTER (WHERE r.rating >= 4 AND r.sentiment_label = 'negative'))::BIGINT AS high_rating_negative,
+       (count(*) FILTER (WHERE r.rating <= 2 AND r.sentiment_label = 'positive'))::BIGINT AS low_rating_positive,
+       100.0 * (count(*) FILTER (WHERE r.rating >= 4 AND r.sentiment_label = 'negative')
+                + count(*) FILTER (WHERE r.rating <= 2 AND r.sentiment_label = 'positive')) / count(*) AS mismatch_percent
+FROM stored_reviews r JOIN stored_banks b USING (bank_id)
+WHERE r.rating IS NOT NULL
+GROUP BY b.bank_name
+"""
+
 REFERENCE_SQL = {
     "sentiment_overall": SENTIMENT_OVERALL_SQL,
     "sentiment_by_rating": SENTIMENT_BY_RATING_SQL,
@@ -572,4 +583,5 @@ REFERENCE_SQL = {
     "theme_examples": THEME_EXAMPLES_SQL,
     "theme_metrics": THEME_METRICS_SQL,
     "monthly_sentiment_trend": MONTHLY_SENTIMENT_TREND_SQL,
+    "rating_label_mismatch": RATING_LABEL_MISMATCH_SQL,
 }
