@@ -3,11 +3,9 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from reviewlens.operators.warehouse import bank_rating_report, bank_sentiment_report, new_banks
 from reviewlens.plans.warehouse_load import load_warehouse
-from reviewlens.schemas import RAW_REVIEWS
 from reviewlens.session import load
 from reviewlens.sources.csv import read_reviews_csv, read_trimmed_csv, write_csv
 from reviewlens.sources.landing import collect_app_info

@@ -1,7 +1,6 @@
 """Theme reports over stored reviews against plain pandas versions built on the same tags."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from reviewlens.plans import jobs
