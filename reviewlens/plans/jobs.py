@@ -20,7 +20,7 @@ from reviewlens.operators import warehouse as W
 from reviewlens.operators.classifier import classify, fit_text_classifier
 from reviewlens.operators.ordering import sample_rows, top_n, with_position
 from reviewlens.plans import insights as I
-from reviewlens.plans.preprocess import preprocess_reviews, run_preprocessing
+from reviewlens.plans.preprocess import run_preprocessing
 from reviewlens.plans.sentiment_run import SCORED_COLUMNS, run_sentiment_analysis, score_reviews
 from reviewlens.plans.thematic_run import THEMED_COLUMNS, run_thematic_analysis
 from reviewlens.session import checkpoint_root, load, spread, work_dir
@@ -51,10 +51,6 @@ def themed_stored(spark: SparkSession, tables_dir: str, materialize: bool = True
     return themed.checkpoint(eager=True)
 
 
-def processed(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return preprocess_reviews(load(spark, tables_dir, "raw_reviews"), as_of, ordered=False)
-
-
 # ---- cleaning ------------------------------------------------------------------------------
 
 def validate_input_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +215,8 @@ def new_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_sentiment_themes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = processed(spark, tables_dir)
+    """Scored and themed rows of one cleaning run (written once, read by both branches)."""
+    clean = processed_table(spark, tables_dir, work_dir(spark, "combined"))
     scored = score_reviews(clean, load(spark, tables_dir, "polarity_words"), THRESHOLD).select(*SCORED_COLUMNS)
     from reviewlens.plans.thematic_run import themed_reviews
 
