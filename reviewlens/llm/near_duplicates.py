@@ -26,7 +26,6 @@ from reviewlens.session import load
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 PROBES = 4096
-CENTRES = 2
 MOST_TURNS = 12
 CACHED_WORDS = 500_000
 
@@ -171,17 +170,13 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     candidates = saved(members.select("doc_id").distinct(), "candidates")
     sets = saved(python_rows(texts.join(small_side(candidates), "doc_id"), _full_sets(shingle_words), f"doc_id {key}, shingles array<long>"), "sets")
 
-    links = same
     tested = None
-    labels = components(links)
+    labels = same.select(F.col("a").alias("node"), F.col("b").alias("root"))
     for turn in range(MOST_TURNS):
         labelled = members.join(labels, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-        stars = []
-        for centre in range(CENTRES):
-            order = F.xxhash64(F.lit(CENTRES * turn + centre), "doc_id", "key")
-            centres = labelled.groupBy("key").agg(F.min(F.struct(order.alias("order"), F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))).alias("c")).select("key", "c.centre", "c.centre_root")
-            stars.append(labelled.join(centres, "key").where("root != centre_root").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")))
-        pairs = stars[0].unionByName(stars[1]).distinct()
+        order = F.xxhash64(F.lit(turn), "doc_id", "key")
+        centres = labelled.groupBy("key").agg(F.min(F.struct(order.alias("order"), F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))).alias("c")).select("key", "c.centre", "c.centre_root")
+        pairs = labelled.join(centres, "key").where("root != centre_root").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
         pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = saved(_linked(pairs, sets, percent), "found")
         if found.isEmpty():
