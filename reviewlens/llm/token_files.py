@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, islice
@@ -32,18 +33,24 @@ from reviewlens.session import load, work_dir
 
 BLOCK = 1 << 16
 FORMAT = 1
+# Widths that numpy has as number types; the bytes are the same.
+WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
 NO_KEY = -(1 << 63)
 CACHED_CHUNKS = 400_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive ``bits``-wide numbers, lowest bit first."""
+    if bits in WHOLE:
+        return ids.astype(WHOLE[bits]).tobytes()
     planes = np.unpackbits(np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(planes[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of a packed block."""
+    if bits in WHOLE:
+        return np.frombuffer(packed, WHOLE[bits], count).astype("<u4")
     planes = np.zeros((count, 32), np.uint8)
     planes[:, :bits] = np.unpackbits(np.frombuffer(packed, np.uint8), count=count * bits, bitorder="little").reshape(count, bits)
     return np.packbits(planes, axis=1, bitorder="little").view("<u4").ravel()
@@ -133,12 +140,23 @@ class _Chunks(dict):
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.passing: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.uint32).tobytes()
-        if len(self) < CACHED_CHUNKS:
-            self[chunk] = ids
-        return ids
+        return self.passing[chunk]
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text. Only A-Z change case here, and not where a special token may stand,
+        as those are told apart by case."""
+        if "<|" not in text:
+            text = text.encode("utf-8", "replace").lower().decode()
+        chunks = text.replace("\n", " ").split(" ")
+        if new := [chunk for chunk in set(chunks) if chunk not in self]:
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.passing = {chunk: array("I", one.ids).tobytes() for chunk, one in zip(new, found)}
+            if len(self) < CACHED_CHUNKS:
+                self.update(self.passing)
+        return b"".join(map(self.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
@@ -171,7 +189,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, fo
     bits = bits_for(max(Tokenizer.from_str(model).get_vocab_size(), end_id + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, end = _chunks(model).__getitem__, np.array([end_id], np.uint32).tobytes()
+        encode, end = _chunks(model).encode, np.array([end_id], np.uint32).tobytes()
         part = TaskContext.get().partitionId()
         system, root = _file_system(folder)
         system.create_dir(root)
@@ -180,8 +198,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, end_id: int, fo
             writer = TokenFileWriter(file, bits)
             for batch in batches:
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    words = (text.as_py() or "").replace("\n", " ").split(" ")
-                    writer.add(key, np.frombuffer(b"".join(map(chunks, words)) + end, np.uint32))
+                    writer.add(key, np.frombuffer(encode(text.as_py() or "") + end, np.uint32))
             writer.close()
         system.move(f"{name}.writing", f"{name}.bin")
         yield pa.RecordBatch.from_pydict({"part": [part], "name": [os.path.basename(name) + ".bin"], "ids": [writer.total]})
