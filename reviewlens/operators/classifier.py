@@ -2,7 +2,7 @@
 
 The classifier is one way to supply the model that classifier scoring needs: it is fitted
 on reviews that already carry a label (for example the warehouse's stored reviews) and then
-labels any review table. Inference sees the first ``max_chars`` characters; blank text gets
+labels any review table. It reads whole texts; a text of white space only gets
 ('neutral', 0.0).
 """
 
@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import NEUTRAL
+from reviewlens.session import work_dir
 
 
-def fit_text_classifier(train: DataFrame, text_column: str = "review_text", label_column: str = "sentiment_label", features: int = 1 << 16, max_iter: int = 50, max_chars: int = 512, reg_param: float = 0.1) -> PipelineModel:
+def fit_text_classifier(train: DataFrame, text_column: str = "review_text", label_column: str = "sentiment_label", features: int = 1 << 16, max_iter: int = 50, reg_param: float = 0.1) -> PipelineModel:
     """Tokens → hashed term counts → IDF → multinomial logistic regression."""
     data = train.where(F.col(label_column).isNotNull()).select(
-        F.substring(F.coalesce(F.col(text_column), F.lit("")), 1, max_chars).alias("_text"), F.col(label_column).alias("_label")
+        F.coalesce(F.col(text_column), F.lit("")).alias("_text"), F.col(label_column).alias("_label")
     )
     indexer = StringIndexer(inputCol="_label", outputCol="_y", stringOrderType="alphabetAsc").fit(data)
     data = indexer.transform(data)
@@ -32,15 +33,17 @@ def fit_text_classifier(train: DataFrame, text_column: str = "review_text", labe
         LogisticRegression(featuresCol="_x", labelCol="_y", predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw", family="multinomial", maxIter=max_iter, regParam=reg_param),
         IndexToString(inputCol="_pred", outputCol="_pred_label", labels=indexer.labels),
     ]
-    return Pipeline(stages=stages).fit(data)
+    # Saved and loaded again, the model leaves its training data and session behind.
+    path = work_dir(train.sparkSession, "text-classifier")
+    Pipeline(stages=stages).fit(data).save(path)
+    return PipelineModel.load(path)
 
 
-def classify(df: DataFrame, model: PipelineModel, text_column: str = "review_text", max_chars: int = 512, label_column: str = "model_label", confidence_column: str = "model_confidence") -> DataFrame:
+def classify(df: DataFrame, model: PipelineModel, text_column: str = "review_text", label_column: str = "model_label", confidence_column: str = "model_confidence") -> DataFrame:
     """Adds the predicted label and its probability; blank text is ('neutral', 0.0)."""
-    text = F.substring(F.coalesce(F.col(text_column), F.lit("")), 1, max_chars)
-    with_text = df.withColumn("_text", text)
+    with_text = df.withColumn("_text", F.coalesce(F.col(text_column), F.lit("")))
     scored = model.transform(with_text)
-    blank = F.length(F.trim(F.col("_text"))) == 0
+    blank = ~F.col("_text").rlike(r"(?U)\S")
     conf = F.array_max(vector_to_array("_prob"))
     out = scored.withColumn(label_column, F.when(blank, F.lit(NEUTRAL)).otherwise(F.col("_pred_label"))).withColumn(
         confidence_column, F.when(blank, F.lit(0.0)).otherwise(conf)

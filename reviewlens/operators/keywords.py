@@ -115,15 +115,18 @@ def corpus_keywords(weights: DataFrame, top_n: int = 50) -> DataFrame:
 
 # Clause delimiters for phrase candidates in linguistic keywords.
 CLAUSE_BREAK = r"[.,!?;:()\[\]\"]+"
-# A run of capitalised words in the original text: a proper-name candidate.
-PROPER_NAME = r"\b[A-Z][a-z]+(?:\s+[A-Z][a-z]+)*\b"
+# Proper-name candidates in the original text: runs of capitalised words, and single ones that
+# don't begin a sentence, where every word is capitalised.
+PROPER_NAME = r"\b[A-Z][a-z]+(?:\s+[A-Z][a-z]+)+\b|(?<!^|[.!?]\s{1,5})\b[A-Z][a-z]+\b"
 
 
 def linguistic_keywords(df: DataFrame, stopwords: DataFrame, lemma_forms: DataFrame, id_column: str = "review_id", text_column: str = "review_text", top_n: int = 10, max_phrase: int = 3) -> DataFrame:
     """(id, keywords): up to ``top_n`` distinct keywords taken in order from phrase
     candidates (runs of 2..``max_phrase`` content words inside a clause), proper-name
     candidates (runs of capitalised words) and the lemmas of content words (3+ letters)."""
-    stops = word_list(stopwords) or []
+    stops = word_list(stopwords)
+    if stops is None:
+        raise ValueError("linguistic keywords take a stop list of at most 100,000 words")
     clauses = F.split(F.lower(F.coalesce(F.col(text_column), F.lit(""))), CLAUSE_BREAK)
 
     def runs(clause: Column) -> Column:
@@ -133,7 +136,9 @@ def linguistic_keywords(df: DataFrame, stopwords: DataFrame, lemma_forms: DataFr
         return F.filter(F.transform(pieces, lambda p: F.trim(p)), lambda p: (F.size(F.split(p, " ")) >= 2) & (F.size(F.split(p, " ")) <= max_phrase))
 
     phrases = F.flatten(F.transform(clauses, runs))
-    names = F.transform(F.regexp_extract_all(F.coalesce(F.col(text_column), F.lit("")), F.lit(PROPER_NAME), 0), lambda n: F.lower(F.regexp_replace(n, r"\s+", " ")))
+    found = F.regexp_extract_all(F.coalesce(F.col(text_column), F.lit("")), F.lit(PROPER_NAME), 0)
+    without_stops = F.transform(found, lambda n: F.array_join(F.filter(F.split(F.lower(n), r"\s+"), lambda w: ~w.isin(stops)), " "))
+    names = F.filter(without_stops, lambda n: n != "")
     base = df.select(id_column, text_column, phrases.alias("_p"), names.alias("_n"), T.ascii_word_tokens(F.col(text_column), stops, 3).alias("_t"))
     lemmas = lemmatize(base, lemma_forms, "_t", id_column, "_l")
     out = base.join(lemmas, id_column, "left")
@@ -164,13 +169,13 @@ def count_words(df: DataFrame, group: Sequence[str], words: Column) -> DataFrame
 def word_frequencies(df: DataFrame, stopwords: DataFrame, bank_column: str = "bank_name", text_column: str = "review_text", per_bank: int = 200) -> DataFrame:
     """Word counts after the word-count cleaner, stop words removed: the ``per_bank`` most
     frequent per bank (scope 'bank') and every word over all reviews (scope 'all')."""
-    stops = word_list(stopwords) or []
-    words = F.filter(T.whitespace_words(T.strip_punctuation(F.col(text_column))), lambda w: ~w.isin(stops) if stops else F.lit(True))
-    d = df.select(F.col(bank_column).alias("bank_name"), words.alias("_w"))
-    bank_counts = count_words(d.where(F.col("bank_name").isNotNull()), ["bank_name"], F.col("_w"))
-    ranked = bank_counts.withColumn("rank", F.row_number().over(Window.partitionBy("bank_name").orderBy(F.col("count").desc(), F.col("word"))).cast("int"))
+    words = T.whitespace_words(T.strip_punctuation(F.col(text_column)))
+    counted = count_words(df.select(F.col(bank_column).alias("bank_name"), words.alias("_w")), ["bank_name"], F.col("_w"))
+    counted = counted.join(bounded_side(stopwords.select("word").distinct())[0], "word", "left_anti")
+    by_count = Window.partitionBy("bank_name").orderBy(F.col("count").desc(), F.col("word"))
+    ranked = counted.where(F.col("bank_name").isNotNull()).withColumn("rank", F.row_number().over(by_count).cast("int"))
     banks = ranked.where(F.col("rank") <= per_bank).select(F.lit("bank").alias("scope"), "bank_name", "word", "count", "rank")
-    overall = count_words(d, [], F.col("_w"))
+    overall = counted.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
     overall = with_position(overall, [F.col("count").desc(), F.col("word")], "rank").select(
         F.lit("all").alias("scope"), F.lit(None).cast("string").alias("bank_name"), "word", "count", F.col("rank").cast("int")
     )

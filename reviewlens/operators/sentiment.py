@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import LABELS, NEUTRAL, signed_score, threshold_label
 from reviewlens.functions.text import lexicon_tokens
 from reviewlens.operators.lookups import collect_bounded
+from reviewlens.session import checkpoint_root
 
 # Lexicons up to this many words are folded into literal maps; larger ones are joined.
 LEXICON_FOLD_CAP = 10_000
@@ -93,8 +94,10 @@ def lexicon_sentiment(
 
 def _lexicon_sentiment_join(df, lexicon, text_column, score_column, hits_column):
     """Join form for lexicons too large to fold into the plan: tokens are exploded with their
-    two predecessors and looked up with equi-joins; only hits are shuffled."""
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn("_toks", lexicon_tokens(F.col(text_column)))
+    two predecessors and looked up with equi-joins; only hits are shuffled. The numbered rows
+    are checkpointed, as both sides of the last join must see the same numbers."""
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint().withColumn("_toks", lexicon_tokens(F.col(text_column)))
     toks = F.col("_toks")
     exploded = keyed.select(
         "_row",
@@ -131,13 +134,11 @@ def model_sentiment(
     df: DataFrame,
     loader: Callable[[], Predictor],
     text_column: str = "clean_text",
-    max_chars: int = 512,
     label_column: str = "model_label",
     confidence_column: str = "model_confidence",
 ) -> DataFrame:
     """Classifier inference in Arrow batches. ``loader`` is called once per task and returns
-    a function from a list of texts to (label, confidence) pairs. The model sees the first
-    ``max_chars`` characters; blank text, a failed row or an unknown label give
+    a function from a list of whole texts to (label, confidence) pairs. Blank text, a failed row or an unknown label give
     ('neutral', 0.0). A loader failure raises."""
 
     @F.pandas_udf("struct<label:string,confidence:double>")
@@ -165,7 +166,7 @@ def model_sentiment(
             yield pd.DataFrame({"label": labels, "confidence": confs})
 
     return (
-        df.withColumn("_m", infer(F.substring(F.coalesce(F.col(text_column), F.lit("")), 1, max_chars)))
+        df.withColumn("_m", infer(F.coalesce(F.col(text_column), F.lit(""))))
         .withColumn(label_column, F.col("_m.label"))
         .withColumn(confidence_column, F.col("_m.confidence"))
         .drop("_m")

@@ -27,7 +27,7 @@ ALL_BANKS_EXAMPLE = "Aggregated across all banks"
 NO_EXAMPLES = "No examples available"
 
 # Taxonomies up to this many rows are folded into one projection of substring tests; larger
-# ones are matched with an equi-join on the texts' substrings of each keyword length.
+# ones are an array that each text is tested against.
 TAXONOMY_CAP = 2_000
 
 
@@ -132,48 +132,48 @@ def rule_table(theme_keywords: DataFrame) -> DataFrame:
     return rules.join(order, "theme").withColumn("kw_len", F.length("kw"))
 
 
-def _scores_by_join(df: DataFrame, theme_keywords: DataFrame, text_column: str, id_column: str) -> DataFrame:
-    """(id, theme, score, theme_order) by an equi-join of each text's distinct substrings of
-    every keyword length with the keywords; exact for taxonomies of any size."""
-    rules = rule_table(theme_keywords)
-    lengths = sorted(r[0] for r in rules.select("kw_len").distinct().collect())
-    t = F.col("_lt")
+def _scores_from_rules(text: Column, rules: Column) -> Column:
+    """array<struct<theme, score, theme_order>> of the themes found in one text, for taxonomies
+    too large to fold into the plan: the rules are one array value that each row is tested
+    against, so rows need no id and are never grouped."""
+    hits = F.filter(rules, lambda r: F.contains(text, r["kw"]))
+    totals = F.transform(
+        F.array_distinct(F.transform(hits, lambda r: F.struct(r["theme"].alias("theme"), r["theme_order"].alias("theme_order")))),
+        lambda t: F.struct(
+            t["theme"].alias("theme"),
+            F.aggregate(hits, F.lit(0).cast("bigint"), lambda total, r: total + F.when(r["theme"] == t["theme"], r["weight"]).otherwise(F.lit(0))).alias("score"),
+            t["theme_order"].alias("theme_order"),
+        ),
+    )
+    return F.when(text.isNull(), F.array().cast("array<struct<theme:string,score:bigint,theme_order:int>>")).otherwise(totals)
 
-    def windows(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length(t) - n + 1)
-        return F.when(F.length(t) >= n, F.transform(starts, lambda i: t.substr(i, F.lit(n)))).otherwise(F.array().cast("array<string>"))
 
-    pieces = [windows(n) for n in lengths]
-    subs = df.select(F.col(id_column), F.lower(F.col(text_column)).alias("_lt")).select(
-        id_column, F.explode(F.array_distinct(F.concat(*pieces) if len(pieces) > 1 else pieces[0])).alias("kw")
-    ) if lengths else df.sparkSession.createDataFrame([], f"{id_column} string, kw string")
-    hits = subs.join(rules, "kw")
-    return hits.groupBy(id_column, "theme", "theme_order").agg(F.sum("weight").cast("bigint").alias("score"))
+def _rule_array(theme_keywords: DataFrame) -> Column:
+    return rule_table(theme_keywords).select(F.collect_list(F.struct("theme", "theme_order", "kw", "weight"))).scalar()
 
 
 def theme_scores(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_text", id_column: str = "review_id", cap: int = TAXONOMY_CAP) -> DataFrame:
     """One row per (review, theme) with a positive score."""
     rules = taxonomy_rules(taxonomy, cap)
-    if rules is None:
-        return _scores_by_join(df, taxonomy, text_column, id_column).select(id_column, "theme", "score")
     lowered = df.select(F.col(id_column), F.lower(F.col(text_column)).alias("_lt"))
-    return lowered.select(F.col(id_column), F.explode(theme_score_entries(F.col("_lt"), rules)).alias("s")).where(F.col("s").isNotNull()).select(
+    if rules is None:
+        lowered = lowered.withColumn("_rules", _rule_array(taxonomy))
+    entries = _scores_from_rules(F.col("_lt"), F.col("_rules")) if rules is None else theme_score_entries(F.col("_lt"), rules)
+    return lowered.select(F.col(id_column), F.explode(entries).alias("s")).where(F.col("s").isNotNull()).select(
         id_column, F.col("s.theme").alias("theme"), F.col("s.score").alias("score")
     )
 
 
-def assign_themes(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_text", out_column: str = "identified_themes", min_themes: int = 1, max_themes: int = 3, cap: int = TAXONOMY_CAP, id_column: str = "review_id") -> DataFrame:
-    """Adds the review's theme list (see ``theme_list``). Above the taxonomy cap the scores
-    come from the substring join and are regrouped by ``id_column`` (unique)."""
+def assign_themes(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_text", out_column: str = "identified_themes", min_themes: int = 1, max_themes: int = 3, cap: int = TAXONOMY_CAP) -> DataFrame:
+    """Adds the review's theme list (see ``theme_list``), from the row's own text at any
+    taxonomy size."""
     rules = taxonomy_rules(taxonomy, cap)
-    if rules is not None:
-        scored, cols = with_theme_scores(df.withColumn("_lt", F.lower(F.col(text_column))), F.col("_lt"), rules)
-        out = with_folded_theme_list(scored, cols, out_column, min_themes, max_themes)
-        return out.drop("_lt", *[name for _, name in cols])
-    scores = _scores_by_join(df, taxonomy, text_column, id_column)
-    per = scores.groupBy(id_column).agg(F.collect_list(F.struct("theme", "score", "theme_order")).alias("_s"))
-    joined = df.join(per, id_column, "left").withColumn("_s", F.coalesce("_s", F.array().cast("array<struct<theme:string,score:bigint,theme_order:int>>")))
-    return joined.withColumn(out_column, theme_list(F.col("_s"), min_themes, max_themes)).drop("_s")
+    lowered = df.withColumn("_lt", F.lower(F.col(text_column)))
+    if rules is None:
+        scored = lowered.withColumn("_rules", _rule_array(taxonomy)).withColumn("_s", _scores_from_rules(F.col("_lt"), F.col("_rules"))).drop("_rules")
+        return scored.withColumn(out_column, theme_list(F.col("_s"), min_themes, max_themes)).drop("_lt", "_s")
+    scored, cols = with_theme_scores(lowered, F.col("_lt"), rules)
+    return with_folded_theme_list(scored, cols, out_column, min_themes, max_themes).drop("_lt", *[name for _, name in cols])
 
 
 def explode_theme_text(df: DataFrame, column: str = "identified_themes", id_column: str = "review_id") -> DataFrame:

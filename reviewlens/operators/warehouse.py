@@ -61,10 +61,13 @@ def new_banks(app_info: DataFrame, banks: DataFrame) -> DataFrame:
 
 
 def join_sentiment_themes(scored: DataFrame, themed: DataFrame, keys=("review_id", "clean_text")) -> DataFrame:
-    """Inner join on (review_id, clean_text); only the theme columns come from the right."""
-    right = themed.select(*keys, "keywords", "identified_themes")
+    """Inner join on (review_id, clean_text), where null equals null; only the theme columns
+    come from the right."""
+    right = themed.select(*[F.col(k).alias(f"_{k}") for k in keys], "keywords", "identified_themes")
     left_cols = [c for c in scored.columns if c not in ("keywords", "identified_themes")]
-    return scored.select(*left_cols).join(right, list(keys), "inner")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    rest = [c for c in left_cols if c not in keys]
+    return scored.select(*left_cols).join(right, same, "inner").select(*keys, *rest, "keywords", "identified_themes")
 
 
 def reviews_for_bank(reviews: DataFrame, banks: DataFrame, bank_name: str) -> DataFrame:

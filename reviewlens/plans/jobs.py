@@ -22,7 +22,9 @@ from reviewlens.operators.ordering import sample_rows, top_n, with_position
 from reviewlens.plans import insights as I
 from reviewlens.plans.preprocess import run_preprocessing
 from reviewlens.plans.sentiment_run import SCORED_COLUMNS, run_sentiment_analysis, score_reviews
+from reviewlens.operators.history import release_impact, review_history
 from reviewlens.plans.thematic_run import THEMED_COLUMNS, run_thematic_analysis
+from reviewlens.schemas import REVIEW_PAYLOADS
 from reviewlens.session import checkpoint_root, load, spread, work_dir
 from reviewlens.sources.landing import collect_app_info, land_review_payloads
 from reviewlens.sources.reports import write_text_digest
@@ -97,7 +99,8 @@ def preprocess_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- landing -------------------------------------------------------------------------------
 
 def land_review_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = land_review_payloads(load(spark, tables_dir, "review_payloads"), load(spark, tables_dir, "bank_apps"), DEFAULT_AS_OF)
+    payloads = spark.read.schema(REVIEW_PAYLOADS).parquet(f"{tables_dir}/review_payloads.parquet")
+    rows = land_review_payloads(payloads, load(spark, tables_dir, "bank_apps"), DEFAULT_AS_OF)
     path = f"{work_dir(spark, 'raw_reviews')}/raw_reviews"
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -110,6 +113,16 @@ def collect_app_info_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def review_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'review_history')}/review_versions"
+    review_history(load(spark, tables_dir, "review_payloads")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def release_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return release_impact(load(spark, tables_dir, "review_payloads"))
+
+
 # ---- runs ----------------------------------------------------------------------------------
 
 def processed_table(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:

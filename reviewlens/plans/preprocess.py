@@ -35,12 +35,18 @@ def preprocess_reviews(raw: DataFrame, as_of: str | dt.date, observation_in: Obs
 
 def run_preprocessing(spark: SparkSession, raw: DataFrame, out_dir: str, as_of: str | dt.date) -> dict:
     """Validates the raw table, writes its missing-value profile, then the processed table
-    ordered by date; returns the output paths and the number of duplicates removed."""
+    ordered by date and a report with the number of duplicates removed; returns the output
+    paths and that number."""
     raw = C.validate_input(raw, require_rows=True)
     profile_path = f"{out_dir}/missing_profile"
     C.missing_profile(raw).write.mode("overwrite").parquet(profile_path)
     before, after = Observation("before_dedup"), Observation("after_dedup")
+    # Sorting reads its input twice, so the cleaned rows are written once before they are sorted.
+    cleaned_path = f"{out_dir}/cleaned_reviews"
+    preprocess_reviews(raw, as_of, before, after, ordered=False).write.mode("overwrite").parquet(cleaned_path)
+    removed, rows = before.get["rows"] - after.get["rows"], after.get["rows"]
     processed_path = f"{out_dir}/processed_reviews"
-    preprocess_reviews(raw, as_of, before, after).write.mode("overwrite").parquet(processed_path)
-    removed = before.get["rows"] - after.get["rows"]
-    return {"missing_profile": profile_path, "processed": processed_path, "duplicates_removed": removed, "rows": after.get["rows"]}
+    spark.read.parquet(cleaned_path).orderBy("review_date", "seq").write.mode("overwrite").parquet(processed_path)
+    report_path = f"{out_dir}/cleaning_report"
+    spark.createDataFrame([(removed, rows)], "duplicates_removed long, rows long").write.mode("overwrite").json(report_path)
+    return {"missing_profile": profile_path, "processed": processed_path, "report": report_path, "duplicates_removed": removed, "rows": rows}

@@ -29,8 +29,8 @@ def _micros(col: Column) -> Column:
 
 def version_order() -> Column:
     """Ascending key whose minimum is the current version of a review. Rows equal in time,
-    country and attempt but not in content are ordered by content, so the choice does not
-    depend on arrival order."""
+    country and attempt are ordered by their other columns, so the choice does not depend on
+    arrival order."""
     return F.struct(
         F.col("at").isNull().alias("no_at"),
         (-_micros(F.col("at"))).alias("at_desc"),
@@ -39,7 +39,11 @@ def version_order() -> Column:
         F.col("attempt"),
         F.col("content"),
         F.col("app_id"),
+        F.col("bank_code"),
         F.col("score"),
+        F.col("thumbsUpCount"),
+        F.col("replyContent"),
+        F.col("reviewCreatedVersion"),
     )
 
 

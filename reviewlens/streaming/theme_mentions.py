@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reviewlens.operators.themes import taxonomy_rules, with_folded_theme_list, with_theme_scores
+from reviewlens.operators.themes import assign_themes
 from reviewlens.sources.warehouse import table_exists
 from reviewlens.streaming.ingest import has_review_id, read_payload_stream, version_order
 
@@ -91,15 +91,11 @@ def apply_deltas(deltas: DataFrame, batch_id: int, table_dir: str) -> None:
 def run_theme_mentions(spark: SparkSession, source: str, taxonomy: DataFrame, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes the payload files present now (resuming from the checkpoint) and returns the
     latest counts: one row per (app_id, theme) with at least one review."""
-    rules = taxonomy_rules(taxonomy)
-    if rules is None:
-        raise ValueError("the taxonomy is too large to fold into the streaming projection")
     # Ship the state function with its helpers by value, so Python workers need not have
     # this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     stream = read_payload_stream(spark, source, max_files_per_trigger).where(has_review_id())
-    scored, cols = with_theme_scores(stream.withColumn("_lt", F.lower(F.col("content"))), F.col("_lt"), rules)
-    tagged = with_folded_theme_list(scored, cols, "themes")
+    tagged = assign_themes(stream, taxonomy, "content", "themes")
     order = version_order()
     keyed = tagged.select("reviewId", "themes", *[order[f].alias(f) if f in ("no_at", "at_desc", "fetched_desc") else F.col(f) for f in ORDER_FIELDS])
     deltas = keyed.groupBy("reviewId").applyInPandasWithState(emit_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

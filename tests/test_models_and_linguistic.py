@@ -50,7 +50,7 @@ def test_python_model_handles_blank_failures_and_unknown_labels(spark):
     rows = [("1", "good app"), ("2", ""), ("3", "boom"), ("4", "meh"), ("5", "bad"), ("6", "x" * 600 + "good")]
     df = spark.createDataFrame(rows, "review_id string, clean_text string")
     out = {r["review_id"]: (r["model_label"], r["model_confidence"]) for r in model_sentiment(df, _loader).collect()}
-    assert out == {"1": ("positive", 0.9), "2": ("neutral", 0.0), "3": ("neutral", 0.0), "4": ("neutral", 0.0), "5": ("negative", 0.8), "6": ("negative", 0.8)}
+    assert out == {"1": ("positive", 0.9), "2": ("neutral", 0.0), "3": ("neutral", 0.0), "4": ("neutral", 0.0), "5": ("negative", 0.8), "6": ("positive", 0.9)}
 
 
 def test_both_methods_flag_agreement(spark):
