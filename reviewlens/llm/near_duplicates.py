@@ -122,21 +122,24 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for nodes of ``edges`` (a, b).
 
     Every node hands its neighbours to the smallest one it knows, first its larger neighbours,
-    then its smaller ones, until nothing changes.
+    then its smaller ones, until each node has one edge, to a node that has none itself.
     """
     links = saved(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(), "links")
-    state = None
-    while True:
+    while not _only_stars(links):
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = links.groupBy("u").agg(F.min("v").alias("m"))
         links = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
         links = saved(links.distinct(), "links")
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == state:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        state = now
+    return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every ``u`` has one edge and no ``v`` is a ``u`` itself."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(links.select(F.col("v").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.where("out > 1 OR (out = 1 AND into = 1)").isEmpty()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
