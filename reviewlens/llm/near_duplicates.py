@@ -3,9 +3,10 @@
 One hash of each shingle gives a whole signature: the hash range is cut into bins, and a bin's
 value is its lowest hash. Empty bins borrow the value of a filled one that a fixed random
 sequence picks, the same for all documents. Documents that agree on a band of bins share a
-bucket. In a bucket only the pairs with one centre are compared, a star, so that pairs grow with
-documents and not with their square; centres change from turn to turn for documents that are
-not linked yet. Every link is confirmed on the full shingle sets.
+bucket. In a bucket only the pairs with a centre are compared, a star, so that pairs grow with
+documents and not with their square. The first centre is the document that meets most others in
+its buckets; later turns draw new ones for documents that are not linked yet. Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 PROBES = 4096
 MOST_TURNS = 12
+LATER_CENTRES = 3
 CACHED_WORDS = 500_000
 
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -118,20 +120,28 @@ def _full_sets(words: int):
     return run
 
 
+def _closer(links: DataFrame) -> DataFrame:
+    """Links (u, v), u > v, of the same components with fewer steps to each smallest node.
+
+    Every node hands its neighbours to the smallest one it knows, first its larger neighbours,
+    then its smaller ones.
+    """
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    links = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
+    return saved(links.distinct(), "links")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for nodes of ``edges`` (a, b).
 
-    Every node hands its neighbours to the smallest one it knows, first its larger neighbours,
-    then its smaller ones, until each node has one edge, to a node that has none itself.
+    Links are shortened until each node has one, to a node that has none itself.
     """
     links = saved(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(), "links")
     while not _only_stars(links):
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = links.groupBy("u").agg(F.min("v").alias("m"))
-        links = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
-        links = saved(links.distinct(), "links")
+        links = _closer(links)
     return links.select(F.col("u").alias("node"), F.col("v").alias("root"))
 
 
@@ -168,25 +178,30 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     copied = linkable.select("doc_id", "digest").join(small_side(copies), "digest")
     same = saved(copied.where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "same")
     own = linkable.join(small_side(same.select(F.col("a").alias("doc_id")).distinct()), "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
-    shared = saved(own.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "buckets")
+    shared = saved(own.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
     members = saved(own.join(small_side(shared), "key"), "members")
-    candidates = saved(members.select("doc_id").distinct(), "candidates")
-    sets = saved(python_rows(texts.join(small_side(candidates), "doc_id"), _full_sets(shingle_words), f"doc_id {key}, shingles array<long>"), "sets")
+    candidates = saved(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "candidates")
+    sets = saved(python_rows(texts.join(small_side(candidates.select("doc_id")), "doc_id"), _full_sets(shingle_words), f"doc_id {key}, shingles array<long>"), "sets")
 
+    links = same.select(F.col("a").alias("u"), F.col("b").alias("v"))
     tested = None
-    labels = same.select(F.col("a").alias("node"), F.col("b").alias("root"))
     for turn in range(MOST_TURNS):
-        labelled = members.join(labels, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-        order = F.xxhash64(F.lit(turn), "doc_id", "key")
-        centres = labelled.groupBy("key").agg(F.min(F.struct(order.alias("order"), F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))).alias("c")).select("key", "c.centre", "c.centre_root")
+        labels = links.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root"))
+        known = saved(candidates.join(labels, F.col("doc_id") == F.col("node"), "left").select("doc_id", "company", F.coalesce("root", "doc_id").alias("root")), "known")
+        labelled = members.select("key", "doc_id").join(small_side(known), "doc_id")
+        # The document that meets most others is the likeliest to be linked with each of them.
+        orders = [F.xxhash64(F.lit(turn), F.lit(i), "doc_id", "key") for i in range(LATER_CENTRES)] if turn else [-F.col("company")]
+        chosen = [F.min(F.struct(order.alias("order"), F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))) for order in orders]
+        mixed = labelled.groupBy("key").agg(F.array(*chosen).alias("chosen"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        centres = mixed.select("key", F.explode("chosen").alias("c")).select("key", "c.centre", "c.centre_root")
         pairs = labelled.join(centres, "key").where("root != centre_root").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
         pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = saved(_linked(pairs, sets, percent), "found")
         if found.isEmpty():
             break
         tested = pairs if tested is None else tested.unionByName(pairs)
-        links = labels.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found)
-        labels = components(links)
+        links = _closer(links.unionByName(found.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+    labels = components(links.select(F.col("u").alias("a"), F.col("v").alias("b")))
     joined = signed.drop("digest", "keys").join(small_side(labels), F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("root", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
