@@ -26,6 +26,9 @@ OVERALL_SUMMARY = "Overall Summary"
 ALL_BANKS_EXAMPLE = "Aggregated across all banks"
 NO_EXAMPLES = "No examples available"
 
+# Characters of a review that an example quotes.
+EXAMPLE_LENGTH = 100
+
 # Taxonomies up to this many rows are folded into one projection of substring tests; larger
 # ones are an array that each text is tested against.
 TAXONOMY_CAP = 2_000
@@ -239,7 +242,7 @@ def top_themes_by_bank(themed: DataFrame, k: int = 5, pad_to: int = 2) -> DataFr
     return rows.join(per_bank, "bank_name").select("bank_name", "rank", "theme", "mentions", "total_reviews", "unique_themes")
 
 
-def theme_examples(themed: DataFrame, top: DataFrame, per_theme: int = 3, limit: int = 100) -> DataFrame:
+def theme_examples(themed: DataFrame, top: DataFrame, per_theme: int = 3, limit: int = EXAMPLE_LENGTH) -> DataFrame:
     """First ``per_theme`` reviews by (review_date, review_id) of each (bank, top theme) with
     mentions, cut to ``limit`` characters plus '...'."""
     wanted = top.where(F.col("mentions") > 0).select("bank_name", "theme")

@@ -42,13 +42,14 @@ def stored_with_banks(spark: SparkSession, tables_dir: str, how: str = "left") -
     return W.with_bank_name(load(spark, tables_dir, "stored_reviews"), load(spark, tables_dir, "stored_banks"), how)
 
 
-def themed_stored(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
-    """Stored reviews with bank name and the themes of their review text. Theme reports read
+def themed_stored(spark: SparkSession, tables_dir: str, excerpt: int = 0) -> DataFrame:
+    """Stored reviews with bank name and the themes of their whole text. Theme reports read
     this table several times (totals, counts, tops, examples), so it is checkpointed into the
-    shared checkpoint folder once instead of being re-tagged by every branch."""
-    themed = TH.assign_themes(spread(stored_with_banks(spark, tables_dir)), load(spark, tables_dir, "theme_keywords"))
-    if not materialize:
-        return themed
+    shared checkpoint folder once instead of being re-tagged by every branch. Review texts are
+    not written, only their first ``excerpt`` characters for reports that quote them."""
+    reviews = W.with_bank_name(spread(load(spark, tables_dir, "stored_reviews")), load(spark, tables_dir, "stored_banks"), "left")
+    themed = TH.assign_themes(reviews, load(spark, tables_dir, "theme_keywords"))
+    themed = themed.withColumn("review_text", F.substring("review_text", 1, excerpt)) if excerpt else themed.drop("review_text")
     checkpoint_root(spark)
     return themed.checkpoint(eager=True)
 
@@ -431,12 +432,12 @@ def top_themes_by_bank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def theme_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    themed = themed_stored(spark, tables_dir)
+    themed = themed_stored(spark, tables_dir, TH.EXAMPLE_LENGTH + 1)
     return TH.theme_examples(themed, TH.top_themes_by_bank(themed))
 
 
 def theme_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    themed = themed_stored(spark, tables_dir)
+    themed = themed_stored(spark, tables_dir, TH.EXAMPLE_LENGTH + 1)
     top = TH.top_themes_by_bank(themed)
     return TH.theme_summary(top, TH.theme_examples(themed, top))
 
@@ -450,7 +451,7 @@ def theme_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compliance_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    themed = themed_stored(spark, tables_dir)
+    themed = themed_stored(spark, tables_dir, TH.EXAMPLE_LENGTH + 1)
     top = TH.top_themes_by_bank(themed)
     total = load(spark, tables_dir, "stored_reviews").select(F.count(F.lit(1))).scalar()
     return TH.compliance_check(total, top, TH.theme_examples(themed, top))

@@ -34,7 +34,7 @@ def reviews_to_load(scored: DataFrame, bank_apps: DataFrame, banks: DataFrame) -
     order, resolved to a bank id (unmatched rows dropped), in warehouse columns."""
     named = W.attach_bank_name(scored, bank_apps)
     first = C.dedup_keep_first(named.select("review_id", "review_date", "seq", "review_text", "rating", "bank_name", "sentiment_label", "sentiment_score"), ["review_id"], ["review_date", "seq"])
-    resolved = W.resolve_bank_id(first.where(F.col("review_id").isNotNull()), banks)
+    resolved = W.resolve_bank_id(first, banks)
     return resolved.select(
         "review_id", "bank_id", "review_text", F.col("rating").cast("double").alias("rating"), "review_date", "sentiment_label", F.col("sentiment_score").cast("double").alias("sentiment_score"), "source"
     )

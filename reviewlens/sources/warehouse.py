@@ -38,13 +38,15 @@ def overwrite_table(df: DataFrame, location: str) -> None:
 
 
 def append_new(df: DataFrame, location: str, key: str, jdbc_options: dict | None = None, batch_size: int = 1000) -> DataFrame:
-    """Appends the rows of ``df`` whose key is not in the table yet; returns those rows."""
+    """Appends the rows of ``df`` whose key is not in the table yet; returns those rows.
+
+    A missing key counts as a key of its own, so a second load does not add its row again."""
     spark = df.sparkSession
     exists = jdbc_options is not None or table_exists(spark, location)
     rows = df
     if exists:
-        current = read_table(spark, location, jdbc_options).select(key)
-        rows = df.join(current, key, "left_anti")
+        current = read_table(spark, location, jdbc_options).select(F.col(key).alias("_stored"))
+        rows = df.join(current, F.col(key).eqNullSafe(F.col("_stored")), "left_anti")
     checkpoint_root(spark)
     rows = rows.checkpoint(eager=True)
     if jdbc_options is None:

@@ -78,3 +78,11 @@ def test_bank_reports_keep_banks_without_reviews(spark):
     assert float(rating[1][4]) == 4.5 and rating[1][3] == 3
     sent = [tuple(r) for r in bank_sentiment_report(banks, reviews).collect()]
     assert sent == [("A", "positive", 2), ("A", None, 1), ("B", None, 1)]
+
+
+def test_a_row_without_key_is_appended_once(spark, tmp_path):
+    folder = str(tmp_path / "reviews")
+    spark.createDataFrame([("a", 1)], "review_id string, rating int").write.parquet(folder)
+    batch = spark.createDataFrame([("a", 2), (None, 3), ("b", 4)], "review_id string, rating int")
+    assert {tuple(r) for r in append_new(batch, folder, "review_id").collect()} == {(None, 3), ("b", 4)}
+    assert append_new(batch, folder, "review_id").isEmpty()

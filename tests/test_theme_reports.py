@@ -10,7 +10,7 @@ GF = "General Feedback"
 
 @pytest.fixture(scope="module")
 def themed(spark, sf01):
-    df = jobs.themed_stored(spark, sf01).select("review_id", "bank_name", "review_date", "review_text", "rating", "sentiment_label", "sentiment_score", "identified_themes")
+    df = jobs.themed_stored(spark, sf01, 101).select("review_id", "bank_name", "review_date", "review_text", "rating", "sentiment_label", "sentiment_score", "identified_themes")
     p = df.toPandas()
     p["themes"] = p["identified_themes"].apply(lambda a: list(dict.fromkeys(a)))
     return p
