@@ -146,6 +146,30 @@ def linguistic_keywords(df: DataFrame, stopwords: DataFrame, lemma_forms: DataFr
     return out.select(id_column, kw.alias("keywords"))
 
 
+# Parts of speech whose lemmas are keywords, and kinds of named entities that are.
+CONTENT_POS = ["NOUN", "PROPN", "VERB", "ADJ"]
+NAME_LABELS = ["ORG", "PRODUCT", "EVENT", "WORK_OF_ART"]
+
+
+def parsed_keywords(df: DataFrame, parsed: DataFrame, stopwords: DataFrame, lemma_forms: DataFrame, id_column: str = "review_id", text_column: str = "review_text", top_n: int = 10, max_phrase: int = 3) -> DataFrame:
+    """(id, keywords) from what a language parser found in each review: noun phrases of up to
+    ``max_phrase`` words, names, then lemmas of content words, in lower case, the first ``top_n``
+    distinct ones. Stop words are no keywords. Reviews that were never parsed get
+    ``linguistic_keywords``."""
+    stops = word_list(stopwords)
+    if stops is None:
+        raise ValueError("linguistic keywords take a stop list of at most 100,000 words")
+    words = F.filter("tokens", lambda t: t["pos"].isin(CONTENT_POS) & ~F.lower(t["text"]).isin(stops))
+    names = F.filter("entities", lambda e: e["label"].isin(NAME_LABELS))
+    phrases = F.filter("noun_chunks", lambda c: F.size(F.split(F.trim(c), r"\s+")) <= max_phrase)
+    found = F.concat(phrases, F.transform(names, lambda e: e["text"]), F.transform(words, lambda t: t["lemma"]))
+    plain = F.filter(F.transform(found, lambda k: F.lower(F.trim(k))), lambda k: (k != "") & ~k.isin(stops))
+    keywords = parsed.select(F.col("review_id").alias(id_column), F.slice(F.array_distinct(plain), 1, top_n).alias("keywords"))
+    keywords = keywords.groupBy(id_column).agg(F.min("keywords").alias("keywords"))
+    rest = df.join(keywords, id_column, "left_anti")
+    return df.select(id_column).join(keywords, id_column).unionByName(linguistic_keywords(rest, stopwords, lemma_forms, id_column, text_column, top_n, max_phrase))
+
+
 def extract_keywords(df: DataFrame, stopwords: DataFrame, lemma_forms: DataFrame | None = None, method: str = "tfidf", id_column: str = "review_id", text_column: str = "review_text", top_n: int = 10) -> DataFrame:
     """(id, keywords) by 'tfidf', 'linguistic' or 'both' (the two lists concatenated, no dedup)."""
     if method not in ("tfidf", "linguistic", "both"):

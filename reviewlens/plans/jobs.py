@@ -22,7 +22,8 @@ from reviewlens.operators.ordering import sample_rows, top_n, with_position
 from reviewlens.plans import insights as I
 from reviewlens.plans.preprocess import run_preprocessing
 from reviewlens.plans.sentiment_run import SCORED_COLUMNS, run_sentiment_analysis, score_reviews
-from reviewlens.operators.history import release_impact, review_history
+from reviewlens.operators.history import release_impact, reply_impact, review_history, theme_trend
+from reviewlens.plans.model_training import train_sentiment_model
 from reviewlens.plans.thematic_run import THEMED_COLUMNS, run_thematic_analysis
 from reviewlens.schemas import REVIEW_PAYLOADS
 from reviewlens.session import checkpoint_root, load, spread, work_dir
@@ -124,6 +125,14 @@ def release_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return release_impact(load(spark, tables_dir, "review_payloads"))
 
 
+def reply_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reply_impact(load(spark, tables_dir, "review_payloads"))
+
+
+def theme_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return theme_trend(load(spark, tables_dir, "review_payloads"), load(spark, tables_dir, "theme_keywords"))
+
+
 # ---- runs ----------------------------------------------------------------------------------
 
 def processed_table(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
@@ -191,7 +200,8 @@ def corpus_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linguistic_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.linguistic_keywords(_docs(spark, tables_dir), load(spark, tables_dir, "stopwords"), load(spark, tables_dir, "lemma_forms"))
+    tables = [load(spark, tables_dir, name) for name in ("parsed_reviews", "stopwords", "lemma_forms")]
+    return K.parsed_keywords(_docs(spark, tables_dir), *tables)
 
 
 def extract_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,21 +337,25 @@ def threshold_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A classifier fitted on the stored labelled reviews, applied to every stored review."""
-    r = load(spark, tables_dir, "stored_reviews").select("review_id", "review_text", "sentiment_label")
-    model = fit_text_classifier(r)
-    out = classify(r.drop("sentiment_label"), model)
+    """A classifier trained on reviews that readers labelled, applied to every stored review."""
+    model = fit_text_classifier(load(spark, tables_dir, "labelled_reviews"), label_column="label")
+    out = classify(_docs(spark, tables_dir), model)
     return out.select("review_id", "model_label", "model_confidence", signed_score(F.col("model_label"), F.col("model_confidence")).alias("model_score"))
 
 
 def score_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both methods on stored reviews: classifier (fitted on stored labels) and lexicon."""
-    r = load(spark, tables_dir, "stored_reviews").select("review_id", "review_text", "sentiment_label")
-    model = fit_text_classifier(r)
-    scored = S.score_sentiment(r.drop("sentiment_label"), "both", load(spark, tables_dir, "polarity_words"), classifier=model, text_column="review_text", threshold=THRESHOLD)
+    """Both methods on stored reviews: classifier (trained on reviews that readers labelled) and lexicon."""
+    model = fit_text_classifier(load(spark, tables_dir, "labelled_reviews"), label_column="label")
+    scored = S.score_sentiment(_docs(spark, tables_dir), "both", load(spark, tables_dir, "polarity_words"), classifier=model, text_column="review_text", threshold=THRESHOLD)
     return scored.select("review_id", "model_label", "model_score", "lexicon_label", "lexicon_score", "sentiment_label", "sentiment_score", "sentiment_agreement")
 
 
+def train_sentiment_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains and saves the review classifier; returns its labels for the held-out reviews."""
+    out = train_sentiment_model(spark, load(spark, tables_dir, "labelled_reviews"), work_dir(spark, "sentiment-model"))
+    return spark.read.parquet(out["predictions"])
+
+
 def compare_methods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.compare_methods(load(spark, tables_dir, "stored_reviews"), load(spark, tables_dir, "polarity_words"), 1000, 42, THRESHOLD)
 

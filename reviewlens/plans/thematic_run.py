@@ -9,11 +9,31 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import themes as TH
 from reviewlens.operators.keywords import extract_keywords
+from reviewlens.operators.ordering import with_position
 from reviewlens.sources.csv import write_csv
 from reviewlens.sources.reports import write_json_report
 from reviewlens.plans.sentiment_run import rows_as_array
 
 THEMED_COLUMNS = ["review_id", "clean_text", "keywords", "identified_themes", "bank_name", "rating"]
+OPTIONAL_COLUMNS = ["bank_name", "rating", "sentiment_label", "sentiment_score"]
+
+
+def themed_output(themed: DataFrame, order: list[str]) -> DataFrame:
+    """Any themed review table in the one output form.
+
+    A missing ``review_id`` becomes 1..N by ``order``, missing ``keywords`` are taken from
+    ``keywords_tfidf``, else ``keywords_linguistic``, else they are empty lists, and missing
+    ``identified_themes`` are empty lists. Columns that exist stay as they are, nulls included.
+    """
+    if "review_id" not in themed.columns:
+        themed = with_position(themed, [F.col(c) for c in order], "review_id")
+    nothing = F.array().cast("array<string>")
+    if "keywords" not in themed.columns:
+        found = [c for c in ("keywords_tfidf", "keywords_linguistic") if c in themed.columns]
+        themed = themed.withColumn("keywords", F.col(found[0]) if found else nothing)
+    if "identified_themes" not in themed.columns:
+        themed = themed.withColumn("identified_themes", nothing)
+    return themed.select("review_id", "clean_text", "keywords", "identified_themes", *[c for c in OPTIONAL_COLUMNS if c in themed.columns])
 
 
 def themed_reviews(processed: DataFrame, taxonomy: DataFrame, stopwords: DataFrame, lemma_forms: DataFrame | None = None, method: str = "tfidf", min_themes: int = 1, max_themes: int = 3) -> DataFrame:
@@ -52,7 +72,7 @@ def run_thematic_analysis(spark: SparkSession, processed: DataFrame, taxonomy: D
     themed_path = f"{out_dir}/themed_reviews"
     themed_reviews(processed, taxonomy, stopwords, lemma_forms, method, min_themes, max_themes).write.mode("overwrite").parquet(themed_path)
     themed = spark.read.parquet(themed_path).withColumn("review_text", F.col("clean_text"))
-    write_csv(themed.select(*THEMED_COLUMNS), f"{out_dir}/themed_reviews_csv")
+    write_csv(themed_output(themed, ["seq"]), f"{out_dir}/themed_reviews_csv")
     TH.top_themes_by_bank(themed).write.mode("overwrite").parquet(f"{out_dir}/top_themes_by_bank")
     top = spark.read.parquet(f"{out_dir}/top_themes_by_bank")
     TH.theme_examples(themed, top).write.mode("overwrite").parquet(f"{out_dir}/theme_examples")
