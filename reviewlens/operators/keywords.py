@@ -165,7 +165,7 @@ def parsed_keywords(df: DataFrame, parsed: DataFrame, stopwords: DataFrame, lemm
     found = F.concat(phrases, F.transform(names, lambda e: e["text"]), F.transform(words, lambda t: t["lemma"]))
     plain = F.filter(F.transform(found, lambda k: F.lower(F.trim(k))), lambda k: (k != "") & ~k.isin(stops))
     keywords = parsed.select(F.col("review_id").alias(id_column), F.slice(F.array_distinct(plain), 1, top_n).alias("keywords"))
-    keywords = keywords.groupBy(id_column).agg(F.min("keywords").alias("keywords"))
+    keywords = keywords.groupBy(id_column).agg(F.min("keywords").alias("keywords")).where("keywords IS NOT NULL")
     rest = df.join(keywords, id_column, "left_anti")
     return df.select(id_column).join(keywords, id_column).unionByName(linguistic_keywords(rest, stopwords, lemma_forms, id_column, text_column, top_n, max_phrase))
 

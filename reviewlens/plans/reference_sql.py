@@ -535,6 +535,27 @@ WHERE r.rating IS NOT NULL
 GROUP BY b.bank_name
 """
 
+REPLY_IMPACT_SQL = """
+WITH rows AS (
+    SELECT * FROM review_payloads WHERE reviewId <> '' AND "at" IS NOT NULL AND score IS NOT NULL
+), ordered AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY reviewId ORDER BY "at", fetched_at NULLS FIRST, score, bank_code NULLS FIRST) AS from_first,
+        row_number() OVER (PARTITION BY reviewId ORDER BY "at" DESC, fetched_at DESC NULLS LAST, score) AS from_last,
+        min(repliedAt) OVER (PARTITION BY reviewId) AS replied_at
+    FROM rows
+), reviews AS (
+    SELECT f.bank_code, f.replied_at, date_diff('microsecond', f."at", f.replied_at) / 3.6e9 AS hours,
+        l.score > f.score AS raised, l."at" AS last_at
+    FROM ordered f JOIN ordered l ON f.reviewId = l.reviewId AND f.from_first = 1 AND l.from_last = 1
+    WHERE f.score <= 2
+)
+SELECT bank_code, count(*) AS low_reviews, count(replied_at) AS replied, median(hours) AS median_reply_hours,
+    count(*) FILTER (raised AND last_at > replied_at) AS raised_after_reply,
+    count(*) FILTER (raised AND replied_at IS NULL) AS raised_without_reply
+FROM reviews GROUP BY bank_code
+"""
+
 REFERENCE_SQL = {
     "sentiment_overall": SENTIMENT_OVERALL_SQL,
     "sentiment_by_rating": SENTIMENT_BY_RATING_SQL,
@@ -582,6 +603,7 @@ REFERENCE_SQL = {
     "positive_vs_negative_themes": POSITIVE_VS_NEGATIVE_THEMES_SQL,
     "theme_examples": THEME_EXAMPLES_SQL,
     "theme_metrics": THEME_METRICS_SQL,
+    "reply_impact": REPLY_IMPACT_SQL,
     "monthly_sentiment_trend": MONTHLY_SENTIMENT_TREND_SQL,
     "rating_label_mismatch": RATING_LABEL_MISMATCH_SQL,
 }
