@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import python_rows, saved, small_side
+from reviewlens.llm.common import BROADCAST_ROWS, python_rows, saved, small_side
 from reviewlens.session import load
 
 BANDS, ROWS = 40, 6
@@ -124,13 +124,19 @@ def _closer(links: DataFrame) -> DataFrame:
     """Links (u, v), u > v, of the same components with fewer steps to each smallest node.
 
     Every node hands its neighbours to the smallest one it knows, first its larger neighbours,
-    then its smaller ones.
+    then its smaller ones. A node may have any share of the links: what each node knows is
+    broadcast while there are few nodes, so that no task gets all links of one.
     """
+    few = 2 * links.count() <= BROADCAST_ROWS
+
+    def known(least: DataFrame) -> DataFrame:
+        return F.broadcast(least) if few else least
+
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    links = both.join(known(least), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
     least = links.groupBy("u").agg(F.min("v").alias("m"))
-    links = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
+    links = links.join(known(least), "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
     return saved(links.distinct(), "links")
 
 
