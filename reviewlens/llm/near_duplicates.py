@@ -3,9 +3,11 @@
 One hash of each shingle gives a whole signature: the hash range is cut into bins, and a bin's
 value is its lowest hash. Empty bins borrow the value of a filled one that a fixed random
 sequence picks, the same for all documents. Documents that agree on a band of bins share a
-bucket. In a bucket only the pairs with a centre are compared, a star, so that pairs grow with
-documents and not with their square. The first centre is the document that meets most others in
-its buckets; later turns draw new ones for documents that are not linked yet. Every link is
+bucket. At first only the pairs with a centre are compared in a bucket, a star, so that pairs grow
+with documents and not with their square. The first centre is the document that meets most others
+in its buckets; later turns draw new ones for documents that are not linked yet. Stars gather large
+groups fast but may miss small ones among many unlike documents, so the buckets that still hold
+several groups are then searched exactly, by their documents' rarest shingles. Every link is
 confirmed on the full shingle sets.
 """
 
@@ -27,8 +29,12 @@ from reviewlens.session import load
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 PROBES = 4096
-MOST_TURNS = 12
 LATER_CENTRES = 3
+# Turns go on while at least one in so many compared pairs is a link.
+PAIRS_PER_LINK = 100
+COUNTERS = 2**18
+# Documents with one shingle that are compared in one place.
+SHARE = 1000
 CACHED_WORDS = 500_000
 
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -167,6 +173,50 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def _rarest(counts: np.ndarray, percent: int):
+    """Each set's size and its rarest shingles, rarest first: so many that a set no larger than
+    it, which shares ``percent`` of their union, has one of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, rarest = [], []
+            for row in batch.column(2):
+                values = row.values.to_numpy()
+                order = np.lexsort((values, counts[values & (COUNTERS - 1)]))
+                sizes.append(len(values))
+                rarest.append(values[order[: len(values) * (100 - percent) // 100 + 1]])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))], ["doc_id", "root", "size", "rarest"])
+
+    return run
+
+
+def _close_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of documents with different ``root`` that may share ``percent`` of the
+    union of their ``shingles``.
+
+    In any fixed order of all shingles, two such sets meet early in both: the smaller set within
+    a shorter beginning than the larger one. With the rarest first, a shingle that many documents
+    share is hardly ever in a shorter beginning, and so joins nothing.
+    """
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("at")).agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = np.zeros(COUNTERS, np.int64)
+    for row in counted:
+        counts[row["at"]] = row["n"]
+    key = sets.schema["doc_id"].dataType.simpleString()
+    rarest = python_rows(sets.select("doc_id", "root", "shingles"), _rarest(counts, percent), f"doc_id {key}, root {key}, size long, rarest array<long>")
+    placed = rarest.select("doc_id", "root", "size", F.posexplode("rarest").alias("place", "shingle"))
+    placed = saved(placed.withColumn("early", F.expr(f"{100 + percent} * (size - place) >= {2 * percent} * size")), "rarest")
+    meeting = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"), F.min("root").alias("low"), F.max("root").alias("high")).where("early AND low < high")
+    meeting = saved(meeting.select("shingle", F.ceil(F.col("n") / SHARE).cast("int").alias("parts")), "meeting")
+    placed = placed.join(small_side(meeting), "shingle")
+    larger = placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).drop("early", "parts").alias("x")
+    smaller = saved(placed.where("early").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("early", "parts"), "early")
+    # The sets can share no more than what follows the place where they first meet.
+    near = f"""x.shingle = y.shingle AND x.part = y.part AND x.root != y.root AND (x.size > y.size OR x.size = y.size AND x.doc_id > y.doc_id)
+        AND {100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)"""
+    return larger.join(small_side(smaller).alias("y"), F.expr(near)).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a shingle similarity of at least ``percent`` per cent.
 
@@ -174,7 +224,7 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     ``doc_id``, ``n_shingles``, ``component_id`` (smallest id of the group) and ``kept`` (true for
     that id). Texts without a word are linked with nothing. Rows with equal ids count as one
     document with several texts; rows without id are kept, stay alone and have no component.
-    Turns end when one finds no further link.
+    All documents that share a bucket and are similar enough end in one group.
     """
     texts = documents.select("doc_id", "text")
     key = documents.schema["doc_id"].dataType.simpleString()
@@ -189,12 +239,15 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     candidates = saved(members.groupBy("doc_id").agg(F.sum("n").alias("company")), "candidates")
     sets = saved(python_rows(texts.join(small_side(candidates.select("doc_id")), "doc_id"), _full_sets(shingle_words), f"doc_id {key}, shingles array<long>"), "sets")
 
+    def with_roots(labels: DataFrame) -> DataFrame:
+        known = saved(candidates.join(labels, F.col("doc_id") == F.col("node"), "left").select("doc_id", "company", F.coalesce("root", "doc_id").alias("root")), "known")
+        return members.select("key", "doc_id").join(small_side(known), "doc_id")
+
     links = same.select(F.col("a").alias("u"), F.col("b").alias("v"))
     tested = None
-    for turn in range(MOST_TURNS):
-        labels = links.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root"))
-        known = saved(candidates.join(labels, F.col("doc_id") == F.col("node"), "left").select("doc_id", "company", F.coalesce("root", "doc_id").alias("root")), "known")
-        labelled = members.select("key", "doc_id").join(small_side(known), "doc_id")
+    turn, fruitful = 0, True
+    while fruitful:
+        labelled = with_roots(links.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root")))
         # The document that meets most others is the likeliest to be linked with each of them.
         orders = [F.xxhash64(F.lit(turn), F.lit(i), "doc_id", "key") for i in range(LATER_CENTRES)] if turn else [-F.col("company")]
         chosen = [F.min(F.struct(order.alias("order"), F.col("doc_id").alias("centre"), F.col("root").alias("centre_root"))) for order in orders]
@@ -203,11 +256,19 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int
         pairs = labelled.join(centres, "key").where("root != centre_root").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
         pairs = saved(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = saved(_linked(pairs, sets, percent), "found")
-        if found.isEmpty():
-            break
         tested = pairs if tested is None else tested.unionByName(pairs)
-        links = _closer(links.unionByName(found.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+        n_found = found.count()
+        if n_found:
+            links = _closer(links.unionByName(found.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+        turn, fruitful = turn + 1, n_found > 0 and n_found * PAIRS_PER_LINK >= pairs.count()
+
     labels = components(links.select(F.col("u").alias("a"), F.col("v").alias("b")))
+    labelled = with_roots(labels)
+    mixed = saved(labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key"), "mixed")
+    unsettled = saved(labelled.join(small_side(mixed), "key").select("doc_id", "root").distinct(), "unsettled")
+    if not unsettled.isEmpty():
+        pairs = saved(_close_pairs(sets.join(small_side(unsettled), "doc_id"), percent), "pairs")
+        labels = components(labels.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(_linked(pairs, sets, percent)))
     joined = signed.drop("digest", "keys").join(small_side(labels), F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("root", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

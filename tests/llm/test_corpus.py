@@ -50,6 +50,15 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_pairs_among_many_texts_of_one_template(spark):
+    template = " ".join(f"form{i}" for i in range(101))
+    # Texts share 100 of 128 word pairs, just too few for a link; each two neighbours share two more.
+    texts = {i: f"{template} " + " ".join(f"own{i // 2 if j < 2 else -i}x{j}" for j in range(14)) for i in range(600)}
+    rows = spark.createDataFrame([(i, t, None) for i, t in texts.items()], SCHEMA)
+    found = {r.doc_id: r.component_id for r in duplicate_groups(rows, shingle_words=2).collect()}
+    assert found == {i: i - i % 2 for i in texts}
+
+
 def test_rows_without_id_stay_alone(spark):
     rows = spark.createDataFrame([(None, "a b c", None), (None, "a b c", None), (7, "a b c", None)], SCHEMA)
     assert sorted((r.component_id or 0, r.kept) for r in duplicate_groups(rows).collect()) == [(0, True), (0, True), (7, True)]
