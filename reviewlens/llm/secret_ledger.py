@@ -27,17 +27,28 @@ class Rule(NamedTuple):
     base: bool = False
 
 
+# A key reaches to its END line. Where that is missing, it is the lines of base64 after the header;
+# line ends may be written as escapes, and the last line may be short. Possessive repeats keep the
+# search linear and its stack flat.
+_BREAK = r"""(?:[\s>"',|]|\\+[nrt])"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"""(?:{_BREAK}++[A-Za-z0-9+/]++(?:={{1,2}}|(?=[\x20\t\r]*(?:[\n\\"']|\z))))?)?)"""
+)
+
 # The three base kinds, then keys and tokens with a format of their own. A run of hexadecimal
 # digits is sought at its least length, which finds the same spans as dropping shorter runs.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12, True),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18, True),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16, True),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("platform_token", r"\b(gh[opsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,})"),
 )
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 LEDGER = "content string, rules int"
 FINDINGS = "content string, rules int, kind string, rank int, start long, end long"
