@@ -21,20 +21,32 @@ from reviewlens.llm.site_quality import site_scores
 from reviewlens.session import load
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` without those whose verdict is not ``kept``."""
-    dropped = saved(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")), "dropped")
-    return docs.join(small_side(dropped), F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number for each row, as ids may be missing or repeated."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the numbered ``rows``, and without the numbers."""
+    return docs.join(small_side(saved(rows.select("_row"), "dropped")), "_row", "left_anti").drop("_row")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of low quality, judged by text and site."""
-    return _without(docs, site_scores(docs, load(spark, sf_dir, "labels"), F.col("source"), F.col("lang")))
+    columns, docs = docs.columns, _numbered(docs)
+    scores = site_scores(docs, load(spark, sf_dir, "labels"), F.col("source"), F.col("lang"), row=F.col("_row"))
+    return _without(docs, scores.where(~F.col("kept")).select(F.col("row").alias("_row"))).select(*columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return _without(docs, duplicate_groups(docs))
+    """Keeps one document of each group of near duplicates, the one with the smallest id."""
+    columns, docs = docs.columns, _numbered(docs)
+    groups = duplicate_groups(docs.select(F.col("_row").alias("doc_id"), "text"))
+    others = saved(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")), "others")
+    members = others.unionByName(others.select(F.col("group").alias("_row"), "group").distinct())
+    placed = saved(docs.select("_row", "doc_id").join(small_side(saved(members, "members")), "_row"), "placed")
+    first = placed.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    return _without(docs, placed.join(small_side(saved(first, "first")), "_row", "left_anti")).select(*columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def style(text: str | None) -> list[float]:
 def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [style(text.as_py()) for text in batch.column(3)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([bool(r[-1]) for r in rows]), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "host", "path", "has_words", "style"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], batch.column(4), pa.array([bool(r[-1]) for r in rows]), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "host", "path", "row", "has_words", "style"])
 
 
 def _odds(p: Column) -> Column:
@@ -58,7 +58,7 @@ def _posterior(groups: DataFrame, parent: Column, n: str, total: str, into: str)
     return groups.withColumn(into, (F.col(total) + strength * parent) / (F.col(n) + strength))
 
 
-def site_scores(documents: DataFrame, labels: DataFrame, host: Column, path: Column, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def site_scores(documents: DataFrame, labels: DataFrame, host: Column, path: Column, labelled_rows: int = LABELLED_ROWS, row: Column | None = None) -> DataFrame:
     """Quality of each document between 0 and 1, and whether it is kept (0.5 or more).
 
     ``documents`` has ``doc_id`` and ``text``; ``host`` and ``path`` are expressions on it, and
@@ -67,10 +67,11 @@ def site_scores(documents: DataFrame, labels: DataFrame, host: Column, path: Col
     classifier. Group statistics cover all documents. Returns one row per input row: ``doc_id``,
     ``evidence`` (from the text alone), ``host_quality``, ``path_quality``, ``score``, ``kept``.
     Texts without a word have score 0 and are not kept. Without labels every text has even odds.
+    ``row``, a whole number that tells rows with equal ids apart, is returned as ``row`` where given.
     """
-    rows = documents.select("doc_id", host.cast("string").alias("host"), path.cast("string").alias("path"), "text")
+    rows = documents.select("doc_id", host.cast("string").alias("host"), path.cast("string").alias("path"), "text", (F.lit(None) if row is None else row).cast("long").alias("row"))
     key = documents.schema["doc_id"].dataType.simpleString()
-    styled = saved(python_rows(rows, _styles, f"doc_id {key}, host string, path string, has_words boolean, style array<double>"), "styles")
+    styled = saved(python_rows(rows, _styles, f"doc_id {key}, host string, path string, row long, has_words boolean, style array<double>"), "styles")
     known = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("_id"), "quality")
     sample = known.orderBy(F.xxhash64("_id"), "_id").limit(labelled_rows)
     found = styled.where("has_words").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("style", "quality").limit(2 * labelled_rows).collect()
@@ -78,7 +79,7 @@ def site_scores(documents: DataFrame, labels: DataFrame, host: Column, path: Col
     total = F.lit(model.intercept)
     for i, weight in enumerate(model.weights):
         total = total + F.lit(weight) * F.col("style")[i]
-    judged = styled.select("doc_id", "host", "path", "has_words", (1 / (1 + F.exp(-F.greatest(F.lit(-7.0), F.least(F.lit(7.0), total))))).alias("evidence"))
+    judged = styled.select("doc_id", "host", "path", "row", "has_words", (1 / (1 + F.exp(-F.greatest(F.lit(-7.0), F.least(F.lit(7.0), total))))).alias("evidence"))
 
     paths = saved(judged.where("has_words").groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("evidence").alias("total")), "paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("total").alias("host_total"))
@@ -89,7 +90,7 @@ def site_scores(documents: DataFrame, labels: DataFrame, host: Column, path: Col
     joined = judged.join(small_side(paths), F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")), "left")
     odds = _odds(F.col("evidence")) + _odds(F.col("path_quality")) - F.lit(float(np.log(overall / (1 - overall))))
     score = F.when(F.col("has_words"), 1 / (1 + F.exp(-odds))).otherwise(0.0)
-    return joined.select("doc_id", "evidence", "host_quality", "path_quality", score.alias("score"), (score >= 0.5).alias("kept"))
+    return joined.select("doc_id", *([] if row is None else ["row"]), "evidence", "host_quality", "path_quality", score.alias("score"), (score >= 0.5).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import good_documents, one_of_each_group
 from reviewlens.llm.mixing import mix, mixed_documents, word_count
 from reviewlens.llm.near_duplicates import components, duplicate_groups
 from reviewlens.llm.page_text import main_text, page_blocks, unshared
@@ -95,6 +96,17 @@ def test_quality_learns_from_labels_and_sites(spark):
     assert found == {i: bool(i % 4) and i < 900 for i in found} and len(found) == len(rows)
 
 
+def test_stages_judge_rows_with_missing_or_repeated_ids_one_by_one(spark, tmp_path):
+    texts = [(None, _prose(1)), (None, " "), (None, _prose(2)), (5, _prose(3)), (5, ""), (5, _prose(3)), (None, _prose(2)), (4, _prose(3))]
+    documents = spark.createDataFrame([(i, t, "a", "en") for i, t in texts], "doc_id long, text string, source string, lang string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    good = good_documents(spark, documents, str(tmp_path))
+    assert good.columns == documents.columns
+    assert sorted((r.doc_id or 0, r.text) for r in good.collect()) == sorted((i or 0, t) for i, t in texts if t.strip())
+    single = one_of_each_group(spark, good, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == sorted([(0, _prose(1)), (0, _prose(2)), (4, _prose(3))])
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     rows = []
