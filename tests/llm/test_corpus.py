@@ -152,6 +152,15 @@ def test_article_blocks():
     assert page_blocks("a < b <p title='x") == ["a < b"]
 
 
+def test_an_article_counts_whatever_lies_around_it():
+    for wrapper in ('div class="has-sidebar"', 'div style="overflow:hidden"', "form", "div hidden", 'div class="widget"'):
+        page = f"<{wrapper}><nav>Menu</nav><article>Text<p hidden>no</p></article></{wrapper.split()[0]}>"
+        assert page_blocks(page) == page_blocks(f"<main>{page}</main>") == ["Text"]
+    others = '<div class="comments"><article>First!</article></div><aside><article>Teaser</article></aside>'
+    assert page_blocks(f"<article>Text{others}</article>{others}") == ["Text"]
+    assert page_blocks(f'<div class="with-sidebar">Text</div><div class="cookie-notice">no</div><div id=site-footer>no</div><i style="display: none">no</i>{others}') == ["Text"]
+
+
 def test_shared_lines_of_neighbours_are_deleted(spark):
     assert unshared(list("abcde"), list("xbyd")) == list("ace")
     assert unshared(["same", "text"], ["same", "text"]) == ["same", "text"]
