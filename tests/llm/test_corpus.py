@@ -140,6 +140,16 @@ def test_edited_texts_and_likeness(spark):
             assert r.near > 0.25 > r.far
 
 
+def test_a_short_text_under_a_long_menu(spark):
+    menu = f"<div>{_prose(0)}</div>"
+    pages = [(i, f"https://site.example/{i}", f"{menu}<p>Story {i}</p>") for i in range(4)]
+    # Two versions of one page keep what only they share.
+    pages += [(i, f"https://site.example/z{i}", f"{menu}<p>{_prose(9)}</p><p>Version {i}</p>") for i in (8, 9)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert [found[i] for i in range(4)] == [f"Story {i}" for i in range(4)]
+    assert found[9] == f"{_prose(9)}\n\nVersion 9"
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Fish &amp; chips</h1><p>One  <b>bold</b>
 line<br>more<p>Two<script>var t="</p>";</script><form><input value=">"><p>Mail</form><ul><li>x<li>y</ul>
