@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.common import python_rows, saved, small_side
 from reviewlens.llm.fitting import fit_logistic
+from reviewlens.llm.near_duplicates import duplicate_groups
 from reviewlens.session import load
 
 LABELLED_ROWS = 20_000
@@ -39,31 +40,33 @@ def terms(word: str) -> list[str]:
 
 
 def _text_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct terms; those of toxic texts with the word before their first place."""
+    """Each text's distinct terms."""
     for batch in batches:
-        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            words = [w.strip(PUNCTUATION) for w in text.as_py().lower().split()]
-            first: dict[str, str] = {}
-            for before, word in zip(["", *words], words):
-                for term in terms(word):
-                    first.setdefault(term, before)
-            before = pa.array(first.values(), pa.string()) if toxic else pa.nulls(len(first), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(first, pa.string()), before], ["term", "before"])
+        for text in batch.column(0):
+            found = {term for word in text.as_py().lower().split() for term in terms(word.strip(PUNCTUATION))}
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["term"])
+
+
+def _unlike(texts: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of one toxic and one clean text of each group of near duplicates."""
+    own = saved(texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("doc_id", F.xxhash64("text")), "own")
+    groups = duplicate_groups(own, shingle_words=2).select("doc_id", "component_id")
+    first = own.select("doc_id", "toxic").join(groups, "doc_id").groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return saved(own.join(first.select("doc_id", "toxic"), ["doc_id", "toxic"]).select("text", "toxic"), "unlike")
 
 
 def telling_words(texts: DataFrame, words_limit: int = TELLING_WORDS) -> tuple[dict[str, float], float]:
     """Log-odds of the terms that stand in toxic texts far and significantly more often, and the
     chance of such a term in a clean text.
 
-    ``texts`` has ``text`` and ``toxic`` (0 or 1). A term counts once for each clean text, and in
-    toxic texts once for each word before it, so that copies of one text don't make its rare
-    words look toxic.
+    ``texts`` has ``text`` and ``toxic`` (0 or 1). A term counts once for each text that holds it,
+    and near duplicates count as one text, so that copies don't make their rare words look toxic.
     """
-    own = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    own = _unlike(texts)
     toxic, clean, length = (float(x or 0) for x in own.agg(F.sum("toxic"), F.sum(1 - F.col("toxic")), F.avg(F.length("text") / 6 + 1)).first())
-    in_toxic = python_rows(own.where("toxic = 1"), _text_terms, "term string, before string").where("term != ''")
-    in_toxic = saved(in_toxic.groupBy("term").agg(F.count_distinct("before").alias("t")).where("t > 2"), "toxic-terms")
-    in_clean = python_rows(own.where("toxic = 0"), _text_terms, "term string, before string")
+    in_toxic = python_rows(own.where("toxic = 1").select("text"), _text_terms, "term string").where("term != ''")
+    in_toxic = saved(in_toxic.groupBy("term").agg(F.count(F.lit(1)).alias("t")).where("t > 2"), "toxic-terms")
+    in_clean = python_rows(own.where("toxic = 0").select("text"), _text_terms, "term string")
     in_clean = in_clean.join(small_side(in_toxic.select("term")), "term").groupBy("term").agg(F.count(F.lit(1)).alias("c"))
     both = in_toxic.join(in_clean, "term", "left").select("term", "t", F.coalesce("c", F.lit(0)).alias("c"))
 

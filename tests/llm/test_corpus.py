@@ -12,7 +12,7 @@ from reviewlens.llm.near_duplicates import components, duplicate_groups
 from reviewlens.llm.page_text import main_text, page_blocks, unshared
 from reviewlens.llm.site_quality import site_scores
 from reviewlens.llm.spot_signatures import edited_fingerprints, likeness
-from reviewlens.llm.toxicity import toxic_scores
+from reviewlens.llm.toxicity import telling_words, toxic_scores
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -125,6 +125,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert found[250].passages and not found[251].passages
 
 
+def test_a_word_in_one_set_phrase_is_learned_but_not_from_copies(spark):
+    # Made-up insult in one phrase; "copied" stands only in near copies of one toxic text.
+    rows = [(f"{_prose(i)} a grumbolt {_prose(i + 500, 9)}" if i % 5 == 0 else _prose(i), int(i % 5 == 0)) for i in range(200)]
+    rows += [(f"{_prose(900)} copied {i}", 1) for i in range(20)]
+    odds, _ = telling_words(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "grumbolt" in odds and "copied" not in odds
+
+
 def test_edited_texts_and_likeness(spark):
     texts = {i: _prose(i, 60 + i) for i in range(40)} | {40: None, 41: "", 42: "ab"}
     rows = spark.createDataFrame([(i, t, None) for i, t in texts.items()], SCHEMA)
