@@ -19,7 +19,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ FORMAT = 1
 WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
 NO_KEY = -(1 << 63)
 CACHED_CHUNKS = 400_000
+# Signs that the tokenizer splits from a word before them, and how its pieces mark the end of a word.
+TRAILING, WORD_END = ".,;:!?%", "</w>"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -141,6 +143,9 @@ class _Chunks(dict):
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.passing: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
 
     def __missing__(self, chunk: str) -> bytes:
         return self.passing[chunk]
@@ -152,12 +157,34 @@ class _Chunks(dict):
             text = text.encode("utf-8", "replace").lower().decode()
         chunks = text.replace("\n", " ").split(" ")
         if new := [chunk for chunk in set(chunks) if chunk not in self]:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.passing = {chunk: array("I", one.ids).tobytes() for chunk, one in zip(new, found)}
+            self.passing = self._encoded(new)
             if len(self) < CACHED_CHUNKS:
                 self.update(self.passing)
         return b"".join(map(self.__getitem__, chunks))
 
+    def _encoded(self, chunks: list[str]) -> dict[str, bytes]:
+        """Ids of chunks. Words of letters are encoded together, with the signs behind them apart."""
+        stems = {chunk: stem for chunk in chunks if (stem := chunk.rstrip(TRAILING)).isalpha()}
+        words = list({stem for stem in stems.values() if stem not in self})
+        found = dict(zip(words, self._words(words)))
+        signs = {chunk[len(stem) :] for chunk, stem in stems.items()}
+        others = [*(chunk for chunk in chunks if chunk not in stems), *(s for s in signs if s not in self)]
+        found |= zip(others, self._singly(others))
+        known = {text: found[text] if text in found else self[text] for text in {*stems.values(), *signs}}
+        return found | {chunk: known[stem] + known[chunk[len(stem) :]] for chunk, stem in stems.items()}
+
+    def _singly(self, chunks: list[str]) -> list[bytes]:
+        return [array("I", one.ids).tobytes() for one in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words encoded as one text, cut behind the ids that end a word."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        stops = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in pairwise([0, *stops.tolist()])] if len(stops) == len(words) else self._singly(words)
+
 
 @lru_cache(maxsize=2)
 def _chunks(model: str) -> _Chunks:

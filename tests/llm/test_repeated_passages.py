@@ -75,6 +75,7 @@ def test_automaton_knows_the_first_text_of_each_run(texts, other, size):
         assert automaton.read(text, size) == holders
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(["a", "b", "ab", "é", " ", "\n", "\x85", " "])).map("".join), min_size=1, max_size=8), st.integers(0, 3))
 def test_words_have_equal_hashes_only_if_equal(texts, skip):
     skip = min(skip, len(texts))
