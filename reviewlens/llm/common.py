@@ -5,7 +5,7 @@ from __future__ import annotations
 import shutil
 import tempfile
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, wraps
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,6 +36,23 @@ def python_rows(df: DataFrame, function, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+_in_use: dict[str, object] = {}
+
+
+def latest_only(make):
+    """Keeps what ``make`` returned last, like a cache of one entry, for all functions so marked
+    together: a worker's memory then holds the tables of one operator, not of all that it ever ran."""
+
+    @wraps(make)
+    def get(*key):
+        if _in_use.get("key") != (make.__qualname__, key):
+            _in_use.clear()
+            _in_use.update(value=make(*key), key=(make.__qualname__, key))
+        return _in_use["value"]
+
+    return get
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table in the shared work folder and read back.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import WORD, running_total, saved
+from reviewlens.llm.common import WORD, running_total, saved, small_side
 from reviewlens.session import load
 
 MOST_COPIES = 3
@@ -42,7 +44,7 @@ def source_targets(sources: DataFrame, most_copies: int = MOST_COPIES) -> DataFr
     return sources.withColumn("target", F.least(limit.cast("double"), F.lit(level) * F.col("weight")))
 
 
-def mix(documents: DataFrame, size: Column, seed: int = 0, cycle: tuple[float, ...] = CYCLE, most_copies: int = MOST_COPIES) -> DataFrame:
+def mix(documents: DataFrame, size: Column, seed: int = 0, cycle: tuple[float, ...] = CYCLE, most_copies: int = MOST_COPIES, extra: Sequence[Column] = ()) -> DataFrame:
     """How often each document enters a mix whose sources follow their weights.
 
     A source's documents queue in an order shuffled by ``seed``, again for each further copy.
@@ -53,9 +55,9 @@ def mix(documents: DataFrame, size: Column, seed: int = 0, cycle: tuple[float, .
     Reads ``doc_id`` and ``source`` of ``documents`` and what ``size`` needs. Returns one row
     per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
     Null sources form one source; documents of size 0 are taken 0 times; rows with equal ids are
-    documents of their own. An empty table gives an empty result.
+    documents of their own. ``extra`` columns are returned too. An empty table gives an empty result.
     """
-    sized = saved(documents.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size")).withColumn("_row", F.monotonically_increasing_id()), "sizes")
+    sized = saved(documents.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"), *extra).withColumn("_row", F.monotonically_increasing_id()), "sizes")
     sources = saved(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     targets = saved(source_targets(cycling_weights(sources, cycle), most_copies), "targets").withColumnRenamed("source", "_source")
     queued = running_total(sized.withColumn("_turn", F.xxhash64(F.lit(seed), "doc_id")), ["source", "_turn", "doc_id", "_row"], "size", "_queued", within="source")
@@ -66,18 +68,23 @@ def mix(documents: DataFrame, size: Column, seed: int = 0, cycle: tuple[float, .
     budget = sources.agg(F.sum("source_size")).first()[0] or 0
     taken = running_total(timed, ["_finish", "_tie", "_row"], "size", "_total").where(F.col("_total") <= budget)
     counted = taken.groupBy("_row").agg(F.count(F.lit(1)).alias("copies"))
-    return joined.join(counted, "_row", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies"))
+    return joined.join(counted, "_row", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("copies", F.lit(0)).alias("copies"), *sized.columns[3:-1])
 
 
 def mixed_documents(documents: DataFrame, size: Column, seed: int = 0) -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix takes it.
 
-    Rows with equal ids share the copies of all of them.
+    Documents are told apart by all their columns, so ids may be missing or repeated. Rows that are
+    equal in all columns are taken as often as the mix takes them together.
     """
-    plan = mix(documents, size, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
-    joined = documents.join(saved(plan.where("_copies > 0"), "mix"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    times = F.ceil(F.col("_copies") / F.col("_rows")).cast("int")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*documents.columns)
+    values = [value for c in documents.columns for value in (F.col(c), F.col(c).isNull())]
+    keys = [F.xxhash64(F.lit(i), *values).alias(f"_key{i}") for i in range(2)]
+    names = ["_key0", "_key1"]
+    plan = mix(documents, size, seed, extra=keys).groupBy(*names).agg(F.sum("copies").cast("int").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
+    plan = small_side(saved(plan.where("_copies > 0"), "mix"))
+    taken = documents.select("*", *keys).join(plan, names)
+    taken = taken.where("_rows = 1").unionByName(taken.where("_rows > 1").dropDuplicates(names))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)
 
 
 def word_count(text: Column) -> Column:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import BROADCAST_ROWS, python_rows, saved, small_side
+from reviewlens.llm.common import BROADCAST_ROWS, latest_only, python_rows, saved, small_side
 from reviewlens.session import load
 
 BANDS, ROWS = 40, 6
@@ -51,7 +51,7 @@ class _WordHashes(dict):
         return value
 
 
-@lru_cache(maxsize=1)
+@latest_only
 def _word_hashes() -> _WordHashes:
     return _WordHashes()
 

@@ -13,7 +13,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby, pairwise
 from math import inf
 
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import python_rows
+from reviewlens.llm.common import latest_only, python_rows
 from reviewlens.session import load
 
 SPACE_PIECE = "▁"
@@ -160,7 +159,7 @@ class PieceTokenizer:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@latest_only
 def tokenizer(model: bytes) -> PieceTokenizer:
     """One tokenizer per Python process and model."""
     return PieceTokenizer(model)
@@ -172,11 +171,11 @@ def list_array(parts: list[np.ndarray], dtype=np.int32) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, dtype), *parts])))
 
 
-def piece_round_trip(documents: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def piece_round_trip(documents: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", texts: bool = True) -> DataFrame:
     """Each document's ``ids`` and the text ``decoded`` from them.
 
-    Returns the id column, ``ids`` (array of int) and ``decoded`` for every row; other columns
-    of the input are not read. Null and empty texts have no ids and decode to an empty text;
+    Returns the id column, ``ids`` (array of int) and ``decoded`` for every row; without ``texts``,
+    ``decoded`` only tells whether it equals the document's text. Other columns of the input are not read. Null and empty texts have no ids and decode to an empty text;
     repeated rows come back as often as they came. ``model_path`` is a file that the driver
     reads; its bytes (a bounded size: one vocabulary) go to the tasks.
     """
@@ -189,11 +188,13 @@ def piece_round_trip(documents: DataFrame, model_path: str, id_column: str = "do
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [own.encode(text) for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), list_array(ids), pa.array([own.decode(i) for i in ids], pa.string())], ["key", "ids", "decoded"])
+                originals = part.column(1).to_pylist()
+                ids = [own.encode(text) for text in originals]
+                decoded = pa.array(map(own.decode, ids), pa.string()) if texts else pa.array([own.decode(i) == (text or "") for i, text in zip(ids, originals)], pa.bool_())
+                yield pa.RecordBatch.from_arrays([part.column(0), list_array(ids), decoded], ["key", "ids", "decoded"])
 
     rows = documents.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
-    return python_rows(rows, run, f"key {key}, ids array<int>, decoded string").withColumnRenamed("key", id_column)
+    return python_rows(rows, run, f"key {key}, ids array<int>, decoded {'string' if texts else 'boolean'}").withColumnRenamed("key", id_column)
 
 
 def piece_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import good_documents, one_of_each_group
 from reviewlens.llm.mixing import mix, mixed_documents, word_count
 from reviewlens.llm.near_duplicates import components, duplicate_groups
@@ -107,6 +108,28 @@ def test_stages_judge_rows_with_missing_or_repeated_ids_one_by_one(spark, tmp_pa
     assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == sorted([(0, _prose(1)), (0, _prose(2)), (4, _prose(3))])
 
 
+def test_a_mix_of_rows_with_missing_ids_meets_its_targets(spark):
+    rows = [(i if i % 2 else None, f"w{i} " * (1 + i % 9), "ab"[i % 3 == 0]) for i in range(600)] + [(None, "same text", "b")] * 7
+    documents = spark.createDataFrame(rows, SCHEMA)
+    targets = {r.source: r.target for r in mix(documents, word_count(F.col("text"))).select("source", "target").distinct().collect()}
+    taken = mixed_documents(documents, word_count(F.col("text"))).groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("words")).collect()
+    assert {r.source: r.words for r in taken} == pytest.approx(targets, abs=20)
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    # Made-up password in a clean text.
+    texts = [_prose(i) for i in range(40)] + [_prose(3), None, "", f'{_prose(50)} password = "made-up-for-tests"']
+    documents = spark.createDataFrame([(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in tokens} <= {*range(40), 43} and len(tokens) > 30
+    assert all(r.restored and r.n_tokens == len(r.ids) > 100 for r in tokens)
+    documents.limit(0).write.mode("overwrite").parquet(str(tmp_path / "none" / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "none" / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     rows = []
