@@ -62,8 +62,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of each document, and whether they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    tokens = piece_round_trip(docs, model)
-    return tokens.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.length("decoded").alias("n_chars"))
+    tokens = piece_round_trip(docs, model, texts=False)
+    return tokens.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.col("decoded").alias("restored"))
 
 
 STAGES = [
