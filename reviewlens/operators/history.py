@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.lookups import join_small
 from reviewlens.operators.ordering import with_position
 from reviewlens.operators.themes import assign_themes
-from reviewlens.streaming.ingest import current_versions, has_review_id, version_order
+from reviewlens.streaming.ingest import as_versions, current_versions, has_review_id, version_order
 
 
 def review_history(payloads: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def release_impact(payloads: DataFrame) -> DataFrame:
     A release is the major and minor number that its version text begins with; rows without
     them or without a score are left out.
     """
-    current = current_versions(payloads).select("cur.*").where(F.col("score").isNotNull())
+    current = current_versions(as_versions(payloads)).where(F.col("score").isNotNull())
     number = r"^(\d+)\.(\d+)"
     parts = current.where(F.col("reviewCreatedVersion").rlike(number)).select(
         "app_id", "score", *[F.regexp_extract("reviewCreatedVersion", number, i).try_cast("int").alias(name) for i, name in ((1, "major"), (2, "minor"))]
@@ -92,7 +92,7 @@ def theme_trend(payloads: DataFrame, taxonomy: DataFrame) -> DataFrame:
     The earlier share is 0 when none of those months' reviews mentions the theme, and null when
     the app has no reviews in them.
     """
-    current = current_versions(payloads).select("cur.app_id", "cur.at", "cur.content").where("at IS NOT NULL")
+    current = current_versions(as_versions(payloads)).select("app_id", "at", "content").where("at IS NOT NULL")
     tagged = assign_themes(current, taxonomy, "content")
     # The null theme, which every review gets, counts the app's reviews.
     themes = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("identified_themes"))

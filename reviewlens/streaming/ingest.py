@@ -1,12 +1,11 @@
 """Payload ingest stream: one current row per review id, restartable from its checkpoint.
 
-Landed payload files are read as a stream with a fixed schema. A streaming aggregation keyed
-by review id keeps, in the state store, each review's current version (latest ``at``, null
-oldest, then latest ``fetched_at``, smallest country, smallest attempt) and its first fetch
-time; in update mode each micro-batch emits only the ids it changed. The sink writes those
-rows as the batch's partition of a change table, replacing the partition if the batch is
-replayed after a failure, so a restart neither loses nor doubles rows. The review table is
-the latest change per id. Rows without an id go to a quarantine table the same way.
+Landed payload files are read as a stream with a fixed schema. Each micro-batch updates the review
+table, a keyed table: of a review's stored row and its new versions, the current version stays
+(latest ``at``, null oldest, then latest ``fetched_at``, smallest country, smallest attempt), with
+the first fetch time of all. The choice does not depend on the order or grouping of arrival, so a
+batch replayed after a failure changes nothing, and the stream keeps no state besides the table.
+Rows without an id go to a quarantine table, as one partition per batch that a replay replaces.
 """
 
 from __future__ import annotations
@@ -18,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.schemas import REVIEW_PAYLOADS
+from reviewlens.sources.keyed_table import read_keyed, upsert
 
 CURRENT_COLUMNS = ["app_id", "bank_code", "content", "score", "at", "fetched_at", "thumbsUpCount", "replyContent", "reviewCreatedVersion"]
+VERSION_COLUMNS = [*CURRENT_COLUMNS, "country", "attempt"]
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -58,12 +59,16 @@ def read_payload_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def current_versions(stream: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """Streaming aggregate: per review id, the current version's columns and first fetch."""
-    value = F.struct(*[F.col(c) for c in CURRENT_COLUMNS], *(extra or []))
-    return stream.where(has_review_id()).groupBy(F.col("reviewId").alias("review_id")).agg(
-        F.min_by(value, version_order()).alias("cur"), F.min("fetched_at").alias("first_fetched_at")
-    )
+def as_versions(payloads: DataFrame) -> DataFrame:
+    """Payload rows with a review id, as rows of the review table."""
+    return payloads.where(has_review_id()).select(F.col("reviewId").alias("review_id"), *VERSION_COLUMNS, F.col("fetched_at").alias("first_fetched_at"))
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """Of all versions of each review, the current one, with the earliest fetch time of any."""
+    rest = [c for c in versions.columns if c not in ("review_id", "first_fetched_at")]
+    chosen = versions.groupBy("review_id").agg(F.min_by(F.struct(*rest), version_order()).alias("_current"), F.min("first_fetched_at").alias("first_fetched_at"))
+    return chosen.select("review_id", *[F.col(f"_current.{c}").alias(c) for c in rest], "first_fetched_at")
 
 
 def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -75,11 +80,8 @@ def start_payload_ingest(spark: SparkSession, source: str, table_dir: str, check
     """Starts the review upsert stream and the quarantine stream; both run until the files
     present at start are processed."""
     stream = read_payload_stream(spark, source, max_files_per_trigger)
-    changes = f"{table_dir}/changes"
-    upsert = (
-        current_versions(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch_partition(df, changes, batch_id))
+    upsert_stream = (
+        stream.writeStream.foreachBatch(lambda df, batch_id: upsert(current_versions(as_versions(df)), f"{table_dir}/reviews", "review_id", current_versions))
         .option("checkpointLocation", f"{checkpoint_dir}/reviews")
         .trigger(availableNow=True)
         .start()
@@ -91,20 +93,12 @@ def start_payload_ingest(spark: SparkSession, source: str, table_dir: str, check
         .trigger(availableNow=True)
         .start()
     )
-    return [upsert, quarantine]
-
-
-def latest_changes(changes: DataFrame, key: str = "review_id") -> DataFrame:
-    """The most recent change row per key (a partial + final aggregate, no window)."""
-    cols = [c for c in changes.columns if c not in (key, "batch_id")]
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return [upsert_stream, quarantine]
 
 
 def current_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
     """The review table: one current row per review id."""
-    cur = latest_changes(spark.read.parquet(f"{table_dir}/changes"))
-    return cur.select("review_id", *[F.col(f"cur.{c}").alias(c) for c in CURRENT_COLUMNS[:6]], "first_fetched_at", *[F.col(f"cur.{c}").alias(c) for c in CURRENT_COLUMNS[6:]])
+    return read_keyed(spark, f"{table_dir}/reviews").select("review_id", *CURRENT_COLUMNS[:6], "first_fetched_at", *CURRENT_COLUMNS[6:])
 
 
 def quarantined_rows(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,116 +1,47 @@
 """Running theme mention counts per app over the payload stream.
 
-Each review counts once, under the themes of its current version. A stateful operator keyed
-by review id (``applyInPandasWithState``) keeps the current version's order key, app and
-theme list; when a micro-batch brings a newer version it emits -1 for the old (app, theme)
-pairs and +1 for the new ones, so no earlier data is re-read. The sink adds a batch's deltas
-to the previous counts snapshot and writes the result as that batch's snapshot. Snapshots
-are derived only from earlier batches, and the operator state is committed with the batch,
-so a replayed batch rewrites the same snapshot: restarts neither lose nor double counts.
+Each review counts once, under the themes of its current version. A keyed table holds each review's
+current app and themes. A micro-batch rewrites the buckets of the reviews it brings, and then the
+counts of these buckets, which are kept apart for each bucket. The counts of an app are the sums over
+the buckets. As both tables follow from the reviews alone, a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.operators.themes import assign_themes
-from reviewlens.sources.warehouse import table_exists
-from reviewlens.streaming.ingest import has_review_id, read_payload_stream, version_order
-
-DELTA_SCHEMA = "app_id string, theme string, d bigint"
-STATE_SCHEMA = "order_key string, app_id string, themes string"
-ORDER_FIELDS = ["no_at", "at_desc", "fetched_desc", "country", "attempt", "content", "app_id", "score"]
-
-
-def _plain(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def order_key(values) -> list:
-    """The version order as a JSON-safe list; a null field sorts before any value, as in
-    Spark's struct ordering."""
-    out = []
-    for v in values:
-        v = _plain(v)
-        out.append([v is not None, v if not isinstance(v, float) or not v.is_integer() else int(v)])
-    return out
+from reviewlens.sources.keyed_table import bucket_rows, upsert
+from reviewlens.streaming.ingest import as_versions, current_versions, read_payload_stream
 
 
-def emit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per review id: when the batch holds a version earlier in the order than the stored
-    one (or there is none), emit -1 per old (app, theme) and +1 per new one."""
-    best_key, best = None, None
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            k = order_key([rec[f] for f in ORDER_FIELDS])
-            if best_key is None or k < best_key:
-                best_key, best = k, rec
-    if best is None:
+def update_counts(payloads: DataFrame, taxonomy: DataFrame, table_dir: str) -> None:
+    """Brings the reviews' themes and the counts up to date with new payload rows."""
+    spark = payloads.sparkSession
+    tagged = assign_themes(current_versions(as_versions(payloads)), taxonomy, "content", "themes")
+    touched = upsert(tagged, f"{table_dir}/review_themes", "review_id", current_versions)
+    if not touched:
         return
-    old = state.get if state.exists else None
-    if old is not None and json.loads(old[0]) <= best_key:
-        return
-    rows = []
-    if old is not None:
-        rows += [(old[1], t, -1) for t in json.loads(old[2])]
-    themes = list(dict.fromkeys(best["themes"]))
-    rows += [(best["app_id"], t, 1) for t in themes]
-    state.update((json.dumps(best_key), best["app_id"], json.dumps(themes)))
-    yield pd.DataFrame(rows, columns=["app_id", "theme", "d"])
-
-
-def _previous_counts(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    if not table_exists(spark, folder):
-        return None
-    earlier = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-    last = earlier.select(F.max("batch_id")).first()[0]
-    return None if last is None else earlier.where(F.col("batch_id") == last).select("app_id", "theme", F.col("reviews").alias("d"))
-
-
-def apply_deltas(deltas: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Writes this batch's counts snapshot: the previous snapshot plus the batch's deltas."""
-    spark = deltas.sparkSession
-    counts_dir = f"{table_dir}/counts"
-    previous = _previous_counts(spark, counts_dir, batch_id)
-    merged = deltas if previous is None else deltas.unionByName(previous)
-    counts = merged.groupBy("app_id", "theme").agg(F.sum("d").cast("bigint").alias("reviews")).where(F.col("reviews") > 0)
-    counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
+    rows = bucket_rows(spark, f"{table_dir}/review_themes", touched).select("bucket", "app_id", F.explode(F.array_distinct("themes")).alias("theme"))
+    counts = rows.groupBy("bucket", "app_id", "theme").agg(F.count(F.lit(1)).alias("reviews"))
+    counts.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{table_dir}/counts")
 
 
 def run_theme_mentions(spark: SparkSession, source: str, taxonomy: DataFrame, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes the payload files present now (resuming from the checkpoint) and returns the
-    latest counts: one row per (app_id, theme) with at least one review."""
-    # Ship the state function with its helpers by value, so Python workers need not have
-    # this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    stream = read_payload_stream(spark, source, max_files_per_trigger).where(has_review_id())
-    tagged = assign_themes(stream, taxonomy, "content", "themes")
-    order = version_order()
-    keyed = tagged.select("reviewId", "themes", *[order[f].alias(f) if f in ("no_at", "at_desc", "fetched_desc") else F.col(f) for f in ORDER_FIELDS])
-    deltas = keyed.groupBy("reviewId").applyInPandasWithState(emit_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    q = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: apply_deltas(df, batch_id, table_dir))
+    counts: one row per (app_id, theme) with at least one review."""
+    query = (
+        read_payload_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, batch_id: update_counts(df, taxonomy, table_dir))
         .option("checkpointLocation", f"{checkpoint_dir}/theme_mentions")
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    return latest_counts(spark, table_dir)
+    query.awaitTermination()
+    return current_counts(spark, table_dir)
 
 
-def latest_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+def current_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     counts = spark.read.parquet(f"{table_dir}/counts")
-    last = counts.select(F.max("batch_id")).scalar()
-    return counts.where(F.col("batch_id") == last).select("app_id", "theme", "reviews")
+    return counts.groupBy("app_id", "theme").agg(F.sum("reviews").cast("bigint").alias("reviews"))
