@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from reviewlens.sources.warehouse import table_exists
 
-BUCKETS = 64
+# For a large table, choose as many as make a bucket some hundred megabytes.
+BUCKETS = 16
 _PLACE = ["buckets", "bucket"]
 
 
 def _replace_buckets(rows: DataFrame, folder: str) -> None:
-    """Writes rows into their buckets; other buckets stay. Large buckets are written by several tasks."""
-    rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_PLACE).parquet(folder)
+    """Writes rows into their buckets; other buckets stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_PLACE).parquet(folder)
 
 
 def _numbers(rows: DataFrame) -> list[int]:

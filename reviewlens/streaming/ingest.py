@@ -81,7 +81,7 @@ def start_payload_ingest(spark: SparkSession, source: str, table_dir: str, check
     present at start are processed."""
     stream = read_payload_stream(spark, source, max_files_per_trigger)
     upsert_stream = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: upsert(current_versions(as_versions(df)), f"{table_dir}/reviews", "review_id", current_versions))
+        stream.writeStream.foreachBatch(lambda df, batch_id: upsert(as_versions(df), f"{table_dir}/reviews", "review_id", current_versions))
         .option("checkpointLocation", f"{checkpoint_dir}/reviews")
         .trigger(availableNow=True)
         .start()
