@@ -43,7 +43,7 @@ def fit_text_classifier(train: DataFrame, text_column: str = "review_text", labe
     ]
     # Saved and loaded again, the model leaves its training data and session behind.
     path = path or work_dir(train.sparkSession, "text-classifier")
-    Pipeline(stages=stages).fit(data).save(path)
+    Pipeline(stages=stages).fit(data).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 

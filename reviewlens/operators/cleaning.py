@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,6 @@ from reviewlens.functions import text as T
 from reviewlens.functions.dates import parse_review_date
 from reviewlens.operators.lookups import join_small
 
-log = logging.getLogger(__name__)
-
 REQUIRED_REVIEW_COLUMNS = [
     "review_id",
     "review_text",
@@ -135,12 +132,26 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] =
     return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def dedup_with_report(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> tuple[DataFrame, int]:
-    """``dedup_keep_first`` plus the number of removed rows (two counting passes)."""
-    out = dedup_keep_first(df, keys, order)
-    removed = df.count() - out.count()
-    log.info("dedup on %s removed %d rows", ", ".join(keys), removed)
-    return out, removed
+def duplicate_rows(df: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+    """``order`` of each row whose key (null is one value) has a row before it. Only the keys and
+    ``order``, which is unique, are read and shuffled."""
+    rows = df.select(*keys, order)
+    firsts = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(firsts, same).where(F.col(order) > F.col("_first")).select(order)
+
+
+def dedup_with_report(df: DataFrame, keys: Sequence[str], out_dir: str, order: str = "seq") -> tuple[DataFrame, int]:
+    """``dedup_keep_first`` by a written list of the rows to drop, and their number.
+
+    The whole rows are not shuffled while the list is small enough to be broadcast. The number is
+    also written, as a JSON report beside the list."""
+    spark, listed = df.sparkSession, f"{out_dir}/duplicate_rows"
+    duplicate_rows(df, keys, order).write.mode("overwrite").parquet(listed)
+    duplicates = spark.read.parquet(listed)
+    removed = duplicates.count()
+    spark.createDataFrame([(removed,)], "duplicates_removed long").write.mode("overwrite").json(f"{out_dir}/duplicate_report")
+    return join_small(df, duplicates, order, "left_anti").select(*df.columns), removed
 
 
 def strip_punctuation(df: DataFrame, text_column: str = "review_text", out_column: str = "text") -> DataFrame:

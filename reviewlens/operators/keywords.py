@@ -170,15 +170,19 @@ def parsed_keywords(df: DataFrame, parsed: DataFrame, stopwords: DataFrame, lemm
     return df.select(id_column).join(keywords, id_column).unionByName(linguistic_keywords(rest, stopwords, lemma_forms, id_column, text_column, top_n, max_phrase))
 
 
-def extract_keywords(df: DataFrame, stopwords: DataFrame, lemma_forms: DataFrame | None = None, method: str = "tfidf", id_column: str = "review_id", text_column: str = "review_text", top_n: int = 10) -> DataFrame:
-    """(id, keywords) by 'tfidf', 'linguistic' or 'both' (the two lists concatenated, no dedup)."""
+def extract_keywords(df: DataFrame, stopwords: DataFrame, lemma_forms: DataFrame | None = None, method: str = "tfidf", id_column: str = "review_id", text_column: str = "review_text", top_n: int = 10, parsed: DataFrame | None = None) -> DataFrame:
+    """(id, keywords) by 'tfidf', 'linguistic' or 'both' (the two lists concatenated, no dedup).
+    With ``parsed``, the linguistic keywords come from what a language parser found."""
     if method not in ("tfidf", "linguistic", "both"):
         raise ValueError(f"unknown keyword method {method!r}")
     if method == "tfidf":
         return review_keywords(df, stopwords, id_column, text_column, top_n)
     if lemma_forms is None:
         raise ValueError("linguistic keywords need a lemma table")
-    ling = linguistic_keywords(df, stopwords, lemma_forms, id_column, text_column, top_n)
+    if parsed is None:
+        ling = linguistic_keywords(df, stopwords, lemma_forms, id_column, text_column, top_n)
+    else:
+        ling = parsed_keywords(df, parsed, stopwords, lemma_forms, id_column, text_column, top_n)
     if method == "linguistic":
         return ling
     tf = review_keywords(df, stopwords, id_column, text_column, top_n).withColumnRenamed("keywords", "_tf")

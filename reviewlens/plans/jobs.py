@@ -5,6 +5,7 @@ inside the session's shared checkpoint folder and return what they wrote, read b
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +18,20 @@ from reviewlens.operators import metrics as M
 from reviewlens.operators import sentiment as S
 from reviewlens.operators import themes as TH
 from reviewlens.operators import warehouse as W
-from reviewlens.operators.classifier import classify, fit_text_classifier
+from reviewlens.operators.classifier import classify
 from reviewlens.operators.ordering import sample_rows, top_n, with_position
 from reviewlens.plans import insights as I
 from reviewlens.plans.preprocess import run_preprocessing
-from reviewlens.plans.sentiment_run import SCORED_COLUMNS, run_sentiment_analysis, score_reviews
+from reviewlens.plans.sentiment_run import SCORED_COLUMNS, compare_sentiment_methods, run_sentiment_analysis, score_reviews
 from reviewlens.operators.history import release_impact, reply_impact, review_history, theme_trend
-from reviewlens.plans.model_training import train_sentiment_model
+from reviewlens.plans.model_training import stored_model, train_sentiment_model
 from reviewlens.plans.thematic_run import THEMED_COLUMNS, run_thematic_analysis
 from reviewlens.schemas import REVIEW_PAYLOADS
 from reviewlens.session import checkpoint_root, load, spread, work_dir
 from reviewlens.sources.landing import collect_app_info, land_review_payloads
 from reviewlens.sources.reports import write_text_digest
-from reviewlens.sources.warehouse import read_table
+from reviewlens.sources.keyed_table import read_replaced, replace_table
+from reviewlens.sources.warehouse import read_query
 
 # Run date used for missing or unreadable review dates.
 DEFAULT_AS_OF = "2024-02-01"
@@ -83,7 +85,7 @@ def normalize_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_keep_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = load(spark, tables_dir, "raw_reviews").select("seq", "review_id", "review_text", "rating", "review_date", "bank_code", "bank_name")
-    deduped, _ = C.dedup_with_report(raw, ["review_id"], ["seq"])
+    deduped, _ = C.dedup_with_report(raw, ["review_id"], work_dir(spark, "dedup"))
     return deduped
 
 
@@ -100,19 +102,21 @@ def preprocess_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- landing -------------------------------------------------------------------------------
 
-def land_review_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_review_payloads_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the raw review table at ``table``, by default one in a new work folder."""
     payloads = spark.read.schema(REVIEW_PAYLOADS).parquet(f"{tables_dir}/review_payloads.parquet")
     rows = land_review_payloads(payloads, load(spark, tables_dir, "bank_apps"), DEFAULT_AS_OF)
-    path = f"{work_dir(spark, 'raw_reviews')}/raw_reviews"
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = table or work_dir(spark, "raw_reviews")
+    replace_table(rows, table)
+    return read_replaced(spark, table)
 
 
-def collect_app_info_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def collect_app_info_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Replaces the app info table at ``table``, by default one in a new work folder."""
     info = collect_app_info(load(spark, tables_dir, "app_listings"), load(spark, tables_dir, "bank_apps"))
-    path = f"{work_dir(spark, 'app_info')}/app_info"
-    info.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = table or work_dir(spark, "app_info")
+    replace_table(info, table)
+    return read_replaced(spark, table)
 
 
 def review_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +209,7 @@ def linguistic_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return K.extract_keywords(_docs(spark, tables_dir), load(spark, tables_dir, "stopwords"), load(spark, tables_dir, "lemma_forms"), "both")
+    return K.extract_keywords(_docs(spark, tables_dir), load(spark, tables_dir, "stopwords"), load(spark, tables_dir, "lemma_forms"), "both", parsed=load(spark, tables_dir, "parsed_reviews"))
 
 
 def word_frequencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +271,11 @@ def bank_sentiment_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def read_warehouse_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, f"{tables_dir.rstrip('/')}/stored_reviews.parquet")
+    """Stored reviews with two stars or fewer, newest first within each bank, by a SQL query."""
+    tables = {name: load(spark, tables_dir, f"stored_{name}") for name in ("banks", "reviews")}
+    query = """SELECT bank_name, review_id, rating, review_date, review_text FROM {reviews} JOIN {banks} USING (bank_id)
+        WHERE rating <= :most ORDER BY bank_name, review_date DESC NULLS LAST, review_id"""
+    return read_query(spark, query, tables, {"most": 2.0})
 
 
 # ---- ordering ------------------------------------------------------------------------------
@@ -336,16 +344,28 @@ def threshold_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("review_id", "sentiment_score", threshold_label(F.col("sentiment_score"), THRESHOLD).alias("label"))
 
 
+def sentiment_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The classifier from the application's model store, trained when the store lacks it."""
+    return stored_model(load(spark, tables_dir, "labelled_reviews"), f"{checkpoint_root(spark)}/models")
+
+
+def sentiment_method_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment run by model, lexicon and both: figures, agreement and examples of each."""
+    root = work_dir(spark, "sentiment-methods")
+    clean = processed_table(spark, tables_dir, root)
+    return compare_sentiment_methods(spark, clean, load(spark, tables_dir, "polarity_words"), sentiment_model(spark, tables_dir), root, THRESHOLD)
+
+
 def model_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A classifier trained on reviews that readers labelled, applied to every stored review."""
-    model = fit_text_classifier(load(spark, tables_dir, "labelled_reviews"), label_column="label")
+    """The stored classifier of reviews that readers labelled, applied to every stored review."""
+    model = sentiment_model(spark, tables_dir)
     out = classify(_docs(spark, tables_dir), model)
     return out.select("review_id", "model_label", "model_confidence", signed_score(F.col("model_label"), F.col("model_confidence")).alias("model_score"))
 
 
 def score_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both methods on stored reviews: classifier (trained on reviews that readers labelled) and lexicon."""
-    model = fit_text_classifier(load(spark, tables_dir, "labelled_reviews"), label_column="label")
+    """Both methods on stored reviews: the stored classifier and the lexicon."""
+    model = sentiment_model(spark, tables_dir)
     scored = S.score_sentiment(_docs(spark, tables_dir), "both", load(spark, tables_dir, "polarity_words"), classifier=model, text_column="review_text", threshold=THRESHOLD)
     return scored.select("review_id", "model_label", "model_score", "lexicon_label", "lexicon_score", "sentiment_label", "sentiment_score", "sentiment_agreement")
 

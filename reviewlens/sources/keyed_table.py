@@ -1,4 +1,4 @@
-"""Tables with one current row per key, updated in place.
+"""Tables updated in place: with one current row per key, or replaced as a whole.
 
 Rows are dealt into buckets by a hash of their key, each a partition folder. An update reads and
 rewrites only the buckets whose keys it touches, so its cost follows the changes, and the table
@@ -90,6 +90,22 @@ def upsert(rows: DataFrame, path: str, key: str, current: Callable[[DataFrame],
     return touched
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replaces the whole table at ``path``, which ``read_replaced`` reads. The new table is written
+    beside the old one first, so a run stopped midway leaves a whole table."""
+    spark = df.sparkSession
+    if table_exists(spark, f"{path}/pending/_SUCCESS"):
+        spark.read.parquet(f"{path}/pending").write.mode("overwrite").parquet(f"{path}/rows")
+    df.write.mode("overwrite").parquet(f"{path}/pending")
+    spark.read.parquet(f"{path}/pending").write.mode("overwrite").parquet(f"{path}/rows")
+    _delete_own(spark, f"{path}/pending")
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``replace_table`` wrote last."""
+    return spark.read.parquet(f"{path}/{'pending' if table_exists(spark, f'{path}/pending/_SUCCESS') else 'rows'}")
+
+
 def bucket_rows(spark: SparkSession, path: str, numbers: list[int]) -> DataFrame:
     """The current rows of some buckets, with ``buckets`` and ``bucket``."""
     return _with_buckets(spark, path).where(F.col("bucket").isin(numbers))

@@ -21,20 +21,22 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_table(spark: SparkSession, location: str, jdbc_options: dict | None = None, query: str | None = None) -> DataFrame:
-    """A warehouse table (Parquet folder), or with ``jdbc_options`` a JDBC table or query.
+def read_table(spark: SparkSession, location: str, jdbc_options: dict | None = None) -> DataFrame:
+    """A warehouse table: a Parquet folder, or with ``jdbc_options`` a JDBC table.
 
     For JDBC reads of large tables pass ``partitionColumn``, ``lowerBound``, ``upperBound``
     and ``numPartitions`` in the options so the read runs in parallel."""
     if jdbc_options is None:
         return spark.read.parquet(location)
-    reader = spark.read.format("jdbc").options(**jdbc_options)
-    reader = reader.option("query", query) if query else reader.option("dbtable", location)
-    return reader.load()
+    return spark.read.format("jdbc").options(**jdbc_options).option("dbtable", location).load()
 
 
-def overwrite_table(df: DataFrame, location: str) -> None:
-    df.write.mode("overwrite").parquet(location)
+def read_query(spark: SparkSession, query: str, tables: dict[str, DataFrame], values: dict | None = None) -> DataFrame:
+    """The result of a SQL query over warehouse tables.
+
+    The query names tables in braces and values with a colon:
+    ``SELECT * FROM {reviews} WHERE rating <= :most``. Values are bound, never put into the text."""
+    return spark.sql(query, args=values, **tables)
 
 
 def append_new(df: DataFrame, location: str, key: str, jdbc_options: dict | None = None, batch_size: int = 1000) -> DataFrame:
@@ -55,6 +57,3 @@ def append_new(df: DataFrame, location: str, key: str, jdbc_options: dict | None
         rows.write.format("jdbc").options(**jdbc_options).option("dbtable", location).option("batchsize", batch_size).mode("append").save()
     return rows
 
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]
