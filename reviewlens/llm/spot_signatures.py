@@ -22,7 +22,6 @@ ANCHORS = (
 ).split()
 # One in so many other words also starts a chain, so that texts without common words have some.
 OTHER_STARTS = 8
-LEAST_LIKENESS = 0.05
 
 
 def with_signatures(rows: DataFrame, text: str, into: str) -> DataFrame:
@@ -45,12 +44,11 @@ def with_signatures(rows: DataFrame, text: str, into: str) -> DataFrame:
     return rows.select(*columns, F.when(F.size("_chains") > 0, F.sort_array("_chains")).otherwise(whole).alias(into))
 
 
-def likeness(one: Column, other: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard likeness of two signature sets; 1 for two empty sets. Sets whose sizes are so far
-    apart that they can't reach ``least`` are not compared and have likeness 0."""
+def likeness(one: Column, other: Column) -> Column:
+    """Jaccard likeness of two signature sets; 1 for two empty sets."""
     a, b = F.size(one), F.size(other)
     shared = F.size(F.array_intersect(one, other))
-    return F.when((a == 0) & (b == 0), 1.0).when(F.least(a, b) < least * F.greatest(a, b), 0.0).otherwise(shared / (a + b - shared))
+    return F.when((a == 0) & (b == 0), 1.0).otherwise(shared / (a + b - shared))
 
 
 def fingerprint(signatures: Column) -> Column:
