@@ -23,7 +23,6 @@ from reviewlens.llm.near_duplicates import duplicate_groups
 from reviewlens.session import load
 
 LABELLED_ROWS = 20_000
-TELLING_WORDS = 5_000
 LEAST_Z = 3.0
 LEAST_ODDS = 2.0
 BEGINNINGS = (4, 5, 6)
@@ -55,7 +54,7 @@ def _unlike(texts: DataFrame) -> DataFrame:
     return saved(own.join(first.select("doc_id", "toxic"), ["doc_id", "toxic"]).select("text", "toxic"), "unlike")
 
 
-def telling_words(texts: DataFrame, words_limit: int = TELLING_WORDS) -> tuple[dict[str, float], float]:
+def telling_words(texts: DataFrame) -> tuple[dict[str, float], float]:
     """Log-odds of the terms that stand in toxic texts far and significantly more often, and the
     chance of such a term in a clean text.
 
@@ -75,7 +74,8 @@ def telling_words(texts: DataFrame, words_limit: int = TELLING_WORDS) -> tuple[d
 
     scored = both.select("term", "c", (odds("t", toxic) - odds("c", clean)).alias("odds"), F.sqrt(1 / (F.col("t") + PRIOR) + 1 / (F.col("c") + PRIOR)).alias("error"))
     telling = scored.where((F.col("odds") >= LEAST_ODDS) & (F.col("odds") >= LEAST_Z * F.col("error")))
-    top = telling.orderBy((F.col("odds") / F.col("error")).desc(), "term").limit(words_limit).collect()
+    # The labelled texts are bounded in number, and so are their terms.
+    top = telling.collect()
     chance = sum((r["c"] + PRIOR) / (clean + 1) for r in top) / max(length, 1.0)
     return {r["term"]: r["odds"] for r in top}, min(chance, 0.5)
 
