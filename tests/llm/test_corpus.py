@@ -202,6 +202,20 @@ def test_an_article_counts_whatever_lies_around_it():
     assert page_blocks(f'<div class="with-sidebar">Text</div><div class="cookie-notice">no</div><div id=site-footer>no</div><i style="display: none">no</i>{others}') == ["Text"]
 
 
+def test_neighbours_are_found_in_any_partitioning(spark):
+    pages = [(i, f"https://site.example/{i}", f"<div>Menu Home</div><p class=navy>Story {i} {_prose(i)}</p>") for i in range(5)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        for adaptive, partitions in (("true", 8), ("false", 1), ("false", 5)):
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert {r.page_id: r.text for r in main_text(table).collect()} == {i: f"Story {i} {_prose(i)}" for i in range(5)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_shared_lines_of_neighbours_are_deleted(spark):
     assert unshared(list("abcde"), list("xbyd")) == list("ace")
     assert unshared(["same", "text"], ["same", "text"]) == ["same", "text"]
