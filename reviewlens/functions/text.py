@@ -68,19 +68,20 @@ def lexicon_tokens(col: Column) -> Column:
     return F.filter(stripped, lambda t: F.length(t) > 0)
 
 
+def word_sequences(words: Column, n: int) -> Column:
+    """Every run of ``n`` consecutive words joined by one space. Runs are built by zipping shifted
+    slices of the word array, so each row reads the array a fixed number of times whatever its
+    length."""
+    length = F.greatest(F.size(words) - (n - 1), F.lit(0))
+    joined = F.slice(words, 1, length) if n > 1 else words
+    for k in range(1, n):
+        joined = F.zip_with(joined, F.slice(words, k + 1, length), lambda a, b: F.concat(a, F.lit(" "), b))
+    return joined
+
+
 def ngrams(words: Column, max_n: int = 3) -> Column:
-    """Every run of 1..``max_n`` consecutive words joined by one space. Longer runs are built
-    by zipping shifted slices of the word array, so each row reads the array a fixed number
-    of times whatever its length."""
-    size = F.size(words)
-    parts = [words]
-    for n in range(2, max_n + 1):
-        length = F.greatest(size - (n - 1), F.lit(0))
-        joined = F.slice(words, 1, length)
-        for k in range(1, n):
-            joined = F.zip_with(joined, F.slice(words, k + 1, length), lambda a, b: F.concat(a, F.lit(" "), b))
-        parts.append(joined)
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
+    """Every run of 1..``max_n`` consecutive words joined by one space."""
+    return F.concat(*[word_sequences(words, n) for n in range(1, max_n + 1)])
 
 
 def truncate_example(col: Column, limit: int = 100) -> Column:

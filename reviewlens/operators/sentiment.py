@@ -49,22 +49,24 @@ def _lexicon_literals(lexicon: DataFrame, cap: int):
     if rows is None:
         return None
     pol, inten, neg = _lexicon_maps(rows)
-    return _map_literal(pol), _map_literal(inten), neg
+    return sorted(pol), _map_literal(pol), _map_literal(inten), neg
 
 
-def _score_tokens(toks: Column, pol_m: Column, int_m: Column, neg: list[str]) -> tuple[Column, Column]:
+def _score_tokens(toks: Column, scored: list[str], pol_m: Column, int_m: Column, neg: list[str]) -> tuple[Column, Column]:
     """(score, hits) over a token array column; ``toks`` must be a column reference so that
-    each element access is constant time."""
+    each element access is constant time. The maps are searched from start to end, so only words
+    in ``scored``, a hashed set, are looked up in them."""
 
     def value(t, i):
         prev = F.get(toks, i - 1)
         prev2 = F.get(toks, i - 2)
-        return _hit_value(
+        hit = _hit_value(
             F.try_element_at(pol_m, t),
             F.try_element_at(int_m, prev),
             prev.isin(neg) if neg else F.lit(False),
             prev2.isin(neg) if neg else F.lit(False),
         )
+        return F.when(t.isin(scored), hit)
 
     hits = F.filter(F.transform(toks, value), lambda v: v.isNotNull())
     n = F.size(hits)

@@ -183,12 +183,11 @@ def lemmatize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _docs(spark, tables_dir):
-    return load(spark, tables_dir, "stored_reviews").select("review_id", "review_text")
+    return spread(load(spark, tables_dir, "stored_reviews").select("review_id", "review_text"))
 
 
 def ngram_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tf = K.term_frequencies(_docs(spark, tables_dir), load(spark, tables_dir, "stopwords"), "review_id", "review_text")
-    return K.ngram_vocabulary(tf)
+    return K.ngram_vocabulary(K.document_words(_docs(spark, tables_dir), load(spark, tables_dir, "stopwords")))
 
 
 def tfidf_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:

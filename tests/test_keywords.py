@@ -2,6 +2,7 @@
 
 import collections
 import math
+import random
 import re
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import text as T
 from reviewlens.operators import keywords as K
 from reviewlens.plans import jobs
+from reviewlens.session import load
 
 
 def test_tokens_keep_only_ascii_words(spark):
@@ -75,3 +77,41 @@ def test_review_keywords_are_top_ten(spark, sf01):
     for rid, kws in got.items():
         want = [t for _, t in sorted(per.get(rid, []))[:10]]
         assert kws == want, rid
+
+
+def test_small_vocabulary_keeps_the_most_frequent_terms(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["aa", "bb", "cc", "dd", "ee"], weights=[5, 4, 3, 1, 1], k=rng.randint(0, 9))) for _ in range(40)]
+    df, total = collections.Counter(), collections.Counter()
+    for text in texts:
+        words = text.split()
+        terms = [" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
+        total.update(terms)
+        df.update(set(terms))
+    best = sorted((t for t in df if df[t] >= 2), key=lambda t: (-total[t], t))
+    docs = spark.createDataFrame(list(enumerate(texts)), "review_id int, review_text string")
+    words = K.document_words(docs, spark.createDataFrame([], "word string"))
+    for size in (1, 4, 12, 30, 500):
+        got = {r["term"]: (r["df"], r["total_count"]) for r in K.ngram_vocabulary(words, max_terms=size).collect()}
+        assert got == {t: (df[t], total[t]) for t in best[:size]}
+
+
+def test_linguistic_keywords_with_a_long_stop_list(spark, sf01):
+    docs = load(spark, sf01, "stored_reviews").select("review_id", "review_text")
+    tables = [load(spark, sf01, name) for name in ("parsed_reviews", "stopwords", "lemma_forms")]
+    short = {r["review_id"]: r["keywords"] for r in K.parsed_keywords(docs, *tables).collect()}
+    long = {r["review_id"]: r["keywords"] for r in K.parsed_keywords(docs, *tables, cap=3).collect()}
+    assert short == long and any(short.values())
+
+
+def test_lemmas_and_corpus_keywords(spark, sf01):
+    tokens = spark.createDataFrame([("1", ["apps", "crashed", "apps"]), ("2", [])], "review_id string, tokens array<string>")
+    forms = spark.createDataFrame([("apps", "app"), ("crashed", "crash")], "form string, lemma string")
+    assert {r["review_id"]: r["lemmas"] for r in K.lemmatize(tokens, forms).collect()} == {"1": ["app", "crash", "app"], "2": []}
+    totals = collections.Counter()
+    for (_, term), weight in _plain_tfidf(sf01)[1].items():
+        totals[term] += weight
+    got = jobs.corpus_keywords_job(spark, sf01).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 51))
+    assert [r["total_weight"] for r in got] == pytest.approx(sorted(totals.values(), reverse=True)[:50])
+    assert all(r["total_weight"] == pytest.approx(totals[r["term"]]) for r in got)
