@@ -20,6 +20,8 @@ from reviewlens.operators import themes as TH
 from reviewlens.operators import warehouse as W
 from reviewlens.operators.classifier import classify
 from reviewlens.operators.ordering import sample_rows, top_n, with_position
+from reviewlens.operators.suggestions import suggest_replies, suggest_theme_keywords
+from reviewlens.operators.theme_effects import theme_rating_effect
 from reviewlens.plans import insights as I
 from reviewlens.plans.preprocess import run_preprocessing
 from reviewlens.plans.sentiment_run import SCORED_COLUMNS, compare_sentiment_methods, run_sentiment_analysis, score_reviews
@@ -32,6 +34,7 @@ from reviewlens.sources.landing import collect_app_info, land_review_payloads
 from reviewlens.sources.reports import write_text_digest
 from reviewlens.sources.keyed_table import read_replaced, replace_table
 from reviewlens.sources.warehouse import read_query
+from reviewlens.streaming.ingest import as_versions, current_versions
 
 # Run date used for missing or unreadable review dates.
 DEFAULT_AS_OF = "2024-02-01"
@@ -137,6 +140,12 @@ def theme_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return theme_trend(load(spark, tables_dir, "review_payloads"), load(spark, tables_dir, "theme_keywords"))
 
 
+def suggest_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reply for each unhappy, unanswered review, taken from the most similar answered one."""
+    reviews = current_versions(as_versions(load(spark, tables_dir, "review_payloads")))
+    return suggest_replies(reviews, load(spark, tables_dir, "stopwords"))
+
+
 # ---- runs ----------------------------------------------------------------------------------
 
 def processed_table(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
@@ -518,6 +527,21 @@ def top_themes_by_polarity_job(spark: SparkSession, tables_dir: str) -> DataFram
     return TH.top_themes_by_polarity(themed_stored(spark, tables_dir))
 
 
+def theme_rating_effect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bank, the stars that each theme adds to or takes from a rating."""
+    banks = load(spark, tables_dir, "stored_banks").select("bank_id", "bank_name")
+    reviews = spread(load(spark, tables_dir, "stored_reviews").select("bank_id", "rating", "review_text"))
+    themed = TH.assign_themes(reviews, load(spark, tables_dir, "theme_keywords"))
+    effects = theme_rating_effect(themed).join(banks, "bank_id")
+    return effects.select("bank_id", "bank_name", "theme", "mentions", "effect", "base")
+
+
+def suggest_theme_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words for the taxonomy that reach the most stored reviews without a theme."""
+    reviews = spread(load(spark, tables_dir, "stored_reviews").select("review_id", "rating", "review_text"))
+    return suggest_theme_keywords(reviews, *[load(spark, tables_dir, name) for name in ("theme_keywords", "stopwords", "polarity_words")])
+
+
 def bank_theme_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, deduplicated raw reviews scored by the lexicon and tagged with themes; the
     top five themes of each bank with mentions, mean score and positive share."""
