@@ -9,8 +9,11 @@ Reports take a *themed* table with ``identified_themes`` and, as needed, ``bank_
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ NO_EXAMPLES = "No examples available"
 EXAMPLE_LENGTH = 100
 
 # Taxonomies up to this many rows are folded into one projection of substring tests; larger
-# ones are an array that each text is tested against.
+# ones become an automaton that finds all keywords in one pass over a text.
 TAXONOMY_CAP = 2_000
 
 
@@ -135,24 +138,33 @@ def rule_table(theme_keywords: DataFrame) -> DataFrame:
     return rules.join(order, "theme").withColumn("kw_len", F.length("kw"))
 
 
-def _scores_from_rules(text: Column, rules: Column) -> Column:
-    """array<struct<theme, score, theme_order>> of the themes found in one text, for taxonomies
-    too large to fold into the plan: the rules are one array value that each row is tested
-    against, so rows need no id and are never grouped."""
-    hits = F.filter(rules, lambda r: F.contains(text, r["kw"]))
-    totals = F.transform(
-        F.array_distinct(F.transform(hits, lambda r: F.struct(r["theme"].alias("theme"), r["theme_order"].alias("theme_order")))),
-        lambda t: F.struct(
-            t["theme"].alias("theme"),
-            F.aggregate(hits, F.lit(0).cast("bigint"), lambda total, r: total + F.when(r["theme"] == t["theme"], r["weight"]).otherwise(F.lit(0))).alias("score"),
-            t["theme_order"].alias("theme_order"),
-        ),
-    )
-    return F.when(text.isNull(), F.array().cast("array<struct<theme:string,score:bigint,theme_order:int>>")).otherwise(totals)
+def _automaton_scores(theme_keywords: DataFrame):
+    """A function of a text column giving array<struct<theme, score, theme_order>> of the themes
+    found, for taxonomies too large to fold into the plan. All keywords form one automaton that
+    reads each text once, so the cost of a text doesn't grow with the taxonomy. Rows need no id and
+    are never grouped."""
+    rules: dict[str, list[tuple[str, int, int]]] = {}
+    for r in rule_table(theme_keywords).select("kw", "theme", "theme_order", "weight").collect():
+        rules.setdefault(r["kw"], []).append((r["theme"], r["theme_order"], r["weight"]))
+
+    @F.pandas_udf("array<struct<theme:string,score:bigint,theme_order:int>>")
+    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = ahocorasick.Automaton()
+        for keyword in rules:
+            automaton.add_word(keyword, keyword)
+        automaton.make_automaton()
+
+        def found(text: str | None) -> list[dict]:
+            totals: dict[tuple[str, int], int] = {}
+            for keyword in {hit for _, hit in automaton.iter(text or "")} if rules else ():
+                for theme, order, weight in rules[keyword]:
+                    totals[theme, order] = totals.get((theme, order), 0) + weight
+            return [{"theme": theme, "score": score, "theme_order": order} for (theme, order), score in totals.items()]
 
+        for batch in texts:
+            yield pd.Series([found(text) for text in batch], dtype=object)
 
-def _rule_array(theme_keywords: DataFrame) -> Column:
-    return rule_table(theme_keywords).select(F.collect_list(F.struct("theme", "theme_order", "kw", "weight"))).scalar()
+    return scores
 
 
 def theme_scores(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_text", id_column: str = "review_id", cap: int = TAXONOMY_CAP) -> DataFrame:
@@ -160,8 +172,9 @@ def theme_scores(df: DataFrame, taxonomy: DataFrame, text_column: str = "review_
     rules = taxonomy_rules(taxonomy, cap)
     lowered = df.select(F.col(id_column), F.lower(F.col(text_column)).alias("_lt"))
     if rules is None:
-        lowered = lowered.withColumn("_rules", _rule_array(taxonomy))
-    entries = _scores_from_rules(F.col("_lt"), F.col("_rules")) if rules is None else theme_score_entries(F.col("_lt"), rules)
+        entries = _automaton_scores(taxonomy)("_lt")
+    else:
+        entries = theme_score_entries(F.col("_lt"), rules)
     return lowered.select(F.col(id_column), F.explode(entries).alias("s")).where(F.col("s").isNotNull()).select(
         id_column, F.col("s.theme").alias("theme"), F.col("s.score").alias("score")
     )
@@ -173,7 +186,7 @@ def assign_themes(df: DataFrame, taxonomy: DataFrame, text_column: str = "review
     rules = taxonomy_rules(taxonomy, cap)
     lowered = df.withColumn("_lt", F.lower(F.col(text_column)))
     if rules is None:
-        scored = lowered.withColumn("_rules", _rule_array(taxonomy)).withColumn("_s", _scores_from_rules(F.col("_lt"), F.col("_rules"))).drop("_rules")
+        scored = lowered.withColumn("_s", _automaton_scores(taxonomy)("_lt"))
         return scored.withColumn(out_column, theme_list(F.col("_s"), min_themes, max_themes)).drop("_lt", "_s")
     scored, cols = with_theme_scores(lowered, F.col("_lt"), rules)
     return with_folded_theme_list(scored, cols, out_column, min_themes, max_themes).drop("_lt", *[name for _, name in cols])

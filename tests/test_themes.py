@@ -1,5 +1,8 @@
 """Theme tagging and theme reports on small hand-built rows."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import truncate_example
@@ -112,3 +115,17 @@ def test_join_form_equals_folded_form(spark, sf001):
     a = {r["review_id"]: r["identified_themes"] for r in TH.assign_themes(reviews, tax).collect()}
     b = {r["review_id"]: r["identified_themes"] for r in TH.assign_themes(reviews, tax, cap=0).collect()}
     assert a == b
+
+
+def test_a_large_taxonomy_scores_as_plain_substring_tests_do(spark):
+    rng = random.Random(3)
+    keywords = [("".join(rng.choice("abé ") for _ in range(rng.randrange(1, 6))), rng.randrange(9)) for _ in range(2500)]
+    texts = ["".join(rng.choice("abcé ") for _ in range(rng.randrange(60))) for _ in range(50)] + ["", None]
+    taxonomy = spark.createDataFrame([(f"t{theme}", theme, kw) for kw, theme in keywords], "theme string, theme_order int, keyword string")
+    reviews = spark.createDataFrame(list(enumerate(texts)), "review_id int, review_text string")
+    expected = Counter()
+    for i, text in enumerate(texts):
+        for kw, theme in keywords:
+            if kw in (text or ""):
+                expected[i, f"t{theme}"] += 2 if len(kw.split()) > 1 else 1
+    assert {(r["review_id"], r["theme"]): r["score"] for r in TH.theme_scores(reviews, taxonomy).collect()} == expected
