@@ -32,7 +32,8 @@ PROBES = 4096
 LATER_CENTRES = 3
 # Turns go on while at least one in so many compared pairs is a link.
 PAIRS_PER_LINK = 100
-COUNTERS = 2**18
+# The most frequent shingles are ordered by their counts, at most so many; all others come before them.
+FREQUENT = 2**18
 # Documents with one shingle that are compared in one place.
 SHARE = 1000
 CACHED_WORDS = 500_000
@@ -173,7 +174,21 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
-def _rarest(counts: np.ndarray, percent: int):
+def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, sorted, and in how many sets each is; last comes an end mark."""
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    counts = saved(counts.withColumn("bits", F.floor(F.log2("n")).cast("int")), "counts")
+    least, total = 64, 0
+    for row in counts.groupBy("bits").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("bits")).collect():
+        total += row["n"]
+        if total > FREQUENT:
+            break
+        least = row["bits"]
+    rows = counts.where(F.col("bits") >= least).select("shingle", "n").orderBy("shingle").toArrow()
+    return np.append(rows["shingle"].to_numpy(), np.iinfo(np.int64).max), np.append(rows["n"].to_numpy(), 0)
+
+
+def _rarest(frequent: np.ndarray, counts: np.ndarray, percent: int):
     """Each set's size and its rarest shingles, rarest first: so many that a set no larger than
     it, which shares ``percent`` of their union, has one of them."""
 
@@ -182,7 +197,8 @@ def _rarest(counts: np.ndarray, percent: int):
             sizes, rarest = [], []
             for row in batch.column(2):
                 values = row.values.to_numpy()
-                order = np.lexsort((values, counts[values & (COUNTERS - 1)]))
+                at = np.searchsorted(frequent, values)
+                order = np.lexsort((values, np.where(frequent[at] == values, counts[at], 0)))
                 sizes.append(len(values))
                 rarest.append(values[order[: len(values) * (100 - percent) // 100 + 1]])
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))], ["doc_id", "root", "size", "rarest"])
@@ -198,12 +214,8 @@ def _close_pairs(sets: DataFrame, percent: int) -> DataFrame:
     a shorter beginning than the larger one. With the rarest first, a shingle that many documents
     share is hardly ever in a shorter beginning, and so joins nothing.
     """
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("at")).agg(F.count(F.lit(1)).alias("n")).collect()
-    counts = np.zeros(COUNTERS, np.int64)
-    for row in counted:
-        counts[row["at"]] = row["n"]
     key = sets.schema["doc_id"].dataType.simpleString()
-    rarest = python_rows(sets.select("doc_id", "root", "shingles"), _rarest(counts, percent), f"doc_id {key}, root {key}, size long, rarest array<long>")
+    rarest = python_rows(sets.select("doc_id", "root", "shingles"), _rarest(*_frequent(sets), percent), f"doc_id {key}, root {key}, size long, rarest array<long>")
     placed = rarest.select("doc_id", "root", "size", F.posexplode("rarest").alias("place", "shingle"))
     placed = saved(placed.withColumn("early", F.expr(f"{100 + percent} * (size - place) >= {2 * percent} * size")), "rarest")
     meeting = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"), F.min("root").alias("low"), F.max("root").alias("high")).where("early AND low < high")

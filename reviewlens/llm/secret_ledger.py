@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import saved, small_side
+from reviewlens.llm.common import BROADCAST_ROWS, saved, small_side
 from reviewlens.session import load
 
 
@@ -94,6 +94,12 @@ def scan_new_contents(
     spark = documents.sparkSession
     ledger = ledger if ledger is not None else spark.createDataFrame([], LEDGER)
     findings = findings if findings is not None else spark.createDataFrame([], FINDINGS)
+    paths, scanned, new = _scan_unlisted(documents, ledger, rules, version)
+    return paths, ledger.unionByName(scanned), findings.unionByName(new)
+
+
+def _scan_unlisted(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...], version: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The paths of ``documents``, and the ledger rows and findings that are new."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     paths = saved(texts.select("doc_id", F.sha2("text", 256).alias("content")), "paths")
     listed = ledger.where(F.col("rules") == version).select("content")
@@ -102,20 +108,47 @@ def scan_new_contents(
     chosen = texts.join(small_side(unseen.withColumnRenamed("content", "_content")), F.col("doc_id").eqNullSafe(F.col("_first")))
     chosen = chosen.where(F.sha2("text", 256) == F.col("_content")).select(F.col("_content").alias("content"), "text")
     new = _spans(chosen, rules).distinct().select("content", F.lit(version).alias("rules"), "kind", "rank", "start", "end")
-    scanned = unseen.select("content", F.lit(version).alias("rules"))
-    return paths, ledger.unionByName(scanned), findings.unionByName(saved(new, "findings"))
+    return paths, unseen.select("content", F.lit(version).alias("rules")), saved(new, "findings")
+
+
+def scan_with_stored_ledger(documents: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES, version: int = RULES_VERSION) -> DataFrame:
+    """Scans the texts that no earlier run on ``folder`` has scanned with these rules, and adds them
+    to the ledger stored there.
+
+    Returns one row per secret and document: ``doc_id``, ``content``, ``kind``, ``start``, ``end``,
+    for all ``documents``, however long ago their content was scanned. Findings are written before
+    the contents they belong to: a run that stops between the two is repeated by the next one, and
+    its findings count once. One run at a time may write to a folder.
+    """
+    spark = documents.sparkSession
+    ledger_path, findings_path = f"{folder}/ledger", f"{folder}/findings"
+    for path, schema in ((ledger_path, LEDGER), (findings_path, FINDINGS)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    paths, scanned, new = _scan_unlisted(documents, spark.read.schema(LEDGER).parquet(ledger_path), rules, version)
+    new.write.mode("append").parquet(findings_path)
+    scanned.write.mode("append").parquet(ledger_path)
+    known = spark.read.schema(FINDINGS).parquet(findings_path).where(F.col("rules") == version)
+    wanted = small_side(saved(paths.select("content").distinct(), "contents"))
+    found = saved(known.join(wanted, "content", "left_semi").select("content", "kind", "start", "end").distinct(), "found")
+    return paths.join(small_side(found), "content").select("doc_id", "content", "kind", "start", "end")
 
 
 def _joined(spans: str) -> str:
     return f"array_join(transform({spans}, x -> concat(x.kind, ':', x.start, ':', x.end)), ',')"
 
 
+def _few(spans: DataFrame, findings: DataFrame) -> DataFrame:
+    """``spans``, lists made of ``findings``, for broadcast if there are few findings: a content
+    that many documents hold then needs no task of its own."""
+    return F.broadcast(saved(spans, "spans")) if findings.count() <= BROADCAST_ROWS else spans
+
+
 def secrets_by_document(documents: DataFrame, rules: tuple[Rule, ...] = RULES, version: int = RULES_VERSION) -> DataFrame:
     """Per document: ``found``, its spans as an array of (start, rank, kind, end) in text order,
     null where there is none."""
     paths, _, findings = scan_new_contents(documents, rules=rules, version=version)
     spans = findings.where(F.col("rules") == version).groupBy("content").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end"))).alias("found"))
-    return paths.join(spans, "content", "left").select("doc_id", "found")
+    return paths.join(_few(spans, findings), "content", "left").select("doc_id", "found")
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[SECRET]", rules: tuple[Rule, ...] = RULES, version: int = RULES_VERSION) -> DataFrame:
@@ -123,7 +156,7 @@ def mask_secrets(documents: DataFrame, mask: str = "[SECRET]", rules: tuple[Rule
     are, except that ``n_chars``, where present, follows the new text."""
     _, _, findings = scan_new_contents(documents, rules=rules, version=version)
     spans = findings.groupBy(F.col("content").alias("_content")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-    joined = documents.join(small_side(saved(spans, "spans")), F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_content"), "left")
+    joined = documents.join(_few(spans, findings), F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_content"), "left")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def step(done, span):
