@@ -115,3 +115,27 @@ def test_lemmas_and_corpus_keywords(spark, sf01):
     assert [r["rank"] for r in got] == list(range(1, 51))
     assert [r["total_weight"] for r in got] == pytest.approx(sorted(totals.values(), reverse=True)[:50])
     assert all(r["total_weight"] == pytest.approx(totals[r["term"]]) for r in got)
+
+
+def test_both_keyword_lists_of_reviews_too_large_to_broadcast(spark, tmp_path):
+    # Reviews made up for the test.
+    docs = spark.createDataFrame([("parsed", "slow login page"), ("plain", "slow login page"), ("other", "slow login")], "review_id string, review_text string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    parse = "review_id string, tokens array<struct<text:string,lemma:string,pos:string>>, noun_chunks array<string>, entities array<struct<text:string,label:string>>"
+    parsed = spark.createDataFrame([("parsed", [("page", "page", "NOUN")], ["login page"], [])], parse)
+    parsed.write.parquet(f"{tmp_path}/parsed")
+    parsed = spark.read.parquet(f"{tmp_path}/parsed")
+    stops, lemmas = spark.createDataFrame([("the",)], "word string"), spark.createDataFrame([("pages", "page")], "form string, lemma string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {r["review_id"]: r["keywords"] for r in K.extract_keywords(docs, stops, lemmas, "both", parsed=parsed).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    tfidf = {r["review_id"]: r["keywords"] for r in K.review_keywords(docs, stops).collect()}
+    assert got == {
+        "parsed": tfidf["parsed"] + ["login page", "page"],
+        "plain": tfidf["plain"] + ["slow login page", "slow", "login", "page"],
+        "other": tfidf["other"] + ["slow login", "slow", "login"],
+    }
