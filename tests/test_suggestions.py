@@ -58,6 +58,23 @@ def test_reply_ties_go_to_the_latest_review(spark):
     assert [tuple(r) for r in got] == [("q", "b", "a3", 1.0, "newer")]
 
 
+def test_replies_to_long_reviews(spark):
+    # Made-up words: reviews of 40 to 300 of them, each with a part of the same list.
+    rng = np.random.default_rng(3)
+    listed = ["".join(chr(97 + int(c)) for c in rng.integers(0, 26, 6)) for _ in range(400)]
+    texts = [{listed[int(i)] for i in rng.permutation(int(rng.integers(60, 400)))[: int(rng.integers(40, 300))]} for _ in range(60)]
+    day = dt.datetime(2024, 1, 1)
+    rows = [(f"r{i:02d}", "b", " ".join(sorted(words)), 1, day + dt.timedelta(i), f"reply {i}" if i % 2 else None) for i, words in enumerate(texts)]
+    reviews = spark.createDataFrame(rows, "review_id string, bank_code string, content string, score int, at timestamp_ntz, replyContent string")
+    want = {}
+    for i in range(0, 60, 2):
+        likeness, j = max((len(texts[i] & texts[j]) / len(texts[i] | texts[j]), j) for j in range(1, 60, 2))
+        if likeness >= 0.5:
+            want[f"r{i:02d}"] = (f"r{j:02d}", likeness, f"reply {j}")
+    got = {r["review_id"]: tuple(r)[2:] for r in suggest_replies(reviews, spark.createDataFrame([("the",)], "word string")).collect()}
+    assert got == want and 5 < len(got) < 30
+
+
 def test_keywords_reach_the_most_reviews_without_theme(spark, sf01):
     reviews = load(spark, sf01, "stored_reviews")
     themed = {r["review_id"] for r in jobs.theme_scores_job(spark, sf01).collect()}
