@@ -3,13 +3,14 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import good_documents, one_of_each_group
 from reviewlens.llm.mixing import mix, mixed_documents, word_count
-from reviewlens.llm.near_duplicates import components, duplicate_groups
+from reviewlens.llm.near_duplicates import _signatures, components, duplicate_groups
 from reviewlens.llm.page_text import main_text, page_blocks, unshared
 from reviewlens.llm.site_quality import site_scores
 from reviewlens.llm.spot_signatures import edited_fingerprints, likeness
@@ -224,3 +225,10 @@ def test_shared_lines_of_neighbours_are_deleted(spark):
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found.pop(8) == "" and found.pop(9).startswith("Fish & chips\n\nOne")
     assert all(text == f"Story {i} {_prose(i)}" for i, text in found.items()) and len(found) == 4
+
+
+def test_signatures_are_computed_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1200)), "text": [f"text number {i}" for i in range(1200)]})
+    parts = list(_signatures(2)(iter([batch])))
+    assert max(part.num_rows for part in parts) <= 500
+    assert [i for part in parts for i in part.column("doc_id").to_pylist()] == list(range(1200))
