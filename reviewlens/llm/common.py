@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import lru_cache, wraps
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +32,15 @@ def _send_package(application: str) -> None:
 
 def python_rows(df: DataFrame, function, schema: str) -> DataFrame:
     """``df.mapInArrow`` for functions of this package, which is sent to the workers once per
-    application, so that clusters need no installation of it."""
+    application, so that clusters need no installation of it. A worker that waits for its next
+    task keeps no freed Arrow memory, as later steps may need it elsewhere on the machine."""
     _send_package(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, schema)
+
+    def run(batches):
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 _in_use: dict[str, object] = {}
@@ -53,6 +60,11 @@ def latest_only(make):
     return get
 
 
+def forget_latest() -> None:
+    """Frees what ``latest_only`` keeps, for tables that are cheap to fill again in the next task."""
+    _in_use.clear()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table in the shared work folder and read back.
 

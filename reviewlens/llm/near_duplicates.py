@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import BROADCAST_ROWS, latest_only, python_rows, saved, small_side
+from reviewlens.llm.common import BROADCAST_ROWS, forget_latest, latest_only, python_rows, saved, small_side
 from reviewlens.session import load
 
 BANDS, ROWS = 40, 6
@@ -43,7 +43,7 @@ _EDGES = (np.arange(BINS, dtype=np.float64) * (2.0**64 / BINS)).astype(np.uint64
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words; the first ``CACHED_WORDS`` are kept."""
+    """64-bit hashes of words; the first ``CACHED_WORDS`` of a task are kept until it ends."""
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word)
@@ -114,6 +114,7 @@ def _signatures(words: int):
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 keys = [bucket_keys(s).view(np.int64) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "keys"])
+        forget_latest()
 
     return run
 
@@ -125,6 +126,7 @@ def _full_sets(words: int):
                 part = batch.slice(start, 500)
                 sets = [shingles(text.as_py(), words).view(np.int64) for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+        forget_latest()
 
     return run
 

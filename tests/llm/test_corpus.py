@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import good_documents, one_of_each_group
+from reviewlens.llm.common import _in_use
 from reviewlens.llm.mixing import mix, mixed_documents, word_count
-from reviewlens.llm.near_duplicates import _signatures, components, duplicate_groups
+from reviewlens.llm.near_duplicates import _full_sets, _signatures, components, duplicate_groups
 from reviewlens.llm.page_text import main_text, page_blocks, unshared
 from reviewlens.llm.site_quality import site_scores
 from reviewlens.llm.spot_signatures import edited_fingerprints, likeness
@@ -232,3 +233,10 @@ def test_signatures_are_computed_in_small_parts():
     parts = list(_signatures(2)(iter([batch])))
     assert max(part.num_rows for part in parts) <= 500
     assert [i for part in parts for i in part.column("doc_id").to_pylist()] == list(range(1200))
+
+
+def test_word_hashes_are_freed_after_a_task():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["a few words"]})
+    for task in (_signatures(2), _full_sets(2)):
+        assert [part.num_rows for part in task(iter([batch]))] == [1]
+        assert not _in_use
