@@ -1,9 +1,11 @@
 """Main text of web pages.
 
-A page that marks its article is cut to it. On other pages the page furniture is found by
-comparison: pages next to each other by URL path on the same host share their menus and
-notices, so lines that both have, aligned by longest common subsequence, are deleted. Where two
-pages share most of their text, only lines that further pages of the host have too are deleted.
+Page furniture is found by comparison: pages next to each other by URL path on the same host
+share their menus and notices, so lines that both have, aligned by longest common subsequence,
+are not a page's own. Where two pages share most of their text, only lines that further pages of
+the host have too count as shared. A page without a marked article keeps its own lines. A page
+with marked articles keeps those that hold a line of its own, whole: a saying that other articles
+quote too is still part of the text, an article that is the same on each page is a notice.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import html
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Hashable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,19 +64,25 @@ def _unseen(attributes: str) -> bool:
 
 
 def page_blocks(page: str | None) -> list[str]:
-    """The text blocks of the page's article or, where none is marked, of the whole page, without furniture, scripts, forms, adverts and comments.
+    """The text blocks of the page's articles or, where none is marked, of the whole page, without furniture, scripts, forms, adverts and comments.
 
     An article counts whatever lies around it, except in a comment section or among other texts."""
+    return [text for text, _ in numbered_blocks(page)]
+
+
+def numbered_blocks(page: str | None) -> list[tuple[str, int]]:
+    """The page's text blocks, each with the number of its outermost marked article, from 1; 0 where none is marked."""
     page = page or ""
-    open_elements: list[tuple[str, bool, bool, bool]] = []  # name, inside furniture, inside the article, among other texts
-    blocks: dict[bool, list[str]] = {True: [], False: []}
+    open_elements: list[tuple[str, bool, int, bool]] = []  # name, inside furniture, number of the article, among other texts
+    blocks: list[tuple[str, int]] = []
     line: list[str] = []
-    dropped = main = apart = False
+    dropped = apart = False
+    main = articles = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         if text:
-            blocks[main].append(text)
+            blocks.append((text, main))
         line.clear()
 
     at = 0
@@ -103,21 +111,29 @@ def page_blocks(page: str | None) -> list[str]:
             if name in LOOSE and name not in INLINE and open_elements and open_elements[-1][0] == name:
                 open_elements.pop()
             names = _furniture_names(token["attributes"])
+            article = main
             if name in MAIN:
                 outside = dropped and apart
+                if not main:
+                    article = articles = articles + 1
             else:
                 outside = dropped or name != "body" and (name in FURNITURE or (name == "header" and not main) or bool(names) or _unseen(token["attributes"]))
             others = name in APART or name != "body" and any(map(_OTHER_TEXTS.search, names))
-            open_elements.append((name, outside, main or name in MAIN, apart or others))
-        dropped, main, apart = open_elements[-1][1:] if open_elements else (False, False, False)
+            open_elements.append((name, outside, article, apart or others))
+        dropped, main, apart = open_elements[-1][1:] if open_elements else (False, 0, False)
     if not dropped:
         line.append(page[at:])
     flush()
-    return blocks[True] or blocks[False]
+    return [block for block in blocks if block[1]] or blocks
 
 
 def unshared(lines: list[str], other: list[str], common: Collection[str] = ()) -> list[str]:
-    """``lines`` without those in a longest common subsequence with ``other``.
+    """``lines`` without those in a longest common subsequence with ``other``; see ``own_places``."""
+    return [lines[i] for i in own_places(lines, other, common, list(map(len, lines)))]
+
+
+def own_places(lines: Sequence[Hashable], other: Sequence[Hashable], common: Collection[Hashable], sizes: Sequence[int]) -> list[int]:
+    """Places of the ``lines`` that are not in a longest common subsequence with ``other``.
 
     Pages that share most of their text may be versions of one page; then only lines in
     ``common``, those of the whole host, are deleted.
@@ -140,60 +156,75 @@ def unshared(lines: list[str], other: list[str], common: Collection[str] = ()) -
     while link:
         shared.add(link[0])
         link = link[1]
-    if sum(len(lines[i]) for i in shared) >= SAME_PAGE * sum(map(len, lines)):
+    if sum(sizes[i] for i in shared) >= SAME_PAGE * sum(sizes):
         shared = {i for i in shared if lines[i] in common}
-    return [text for i, text in enumerate(lines) if i not in shared]
+    return [i for i in range(len(lines)) if i not in shared]
+
+
+def foreign_places(articles: Sequence[int], own: Collection[int]) -> list[int]:
+    """Places of the lines that don't belong to the page's text, given its ``own`` lines and each line's article.
+
+    An article with a line of its own is kept whole; where none has one, all are kept."""
+    if any(articles):
+        whole = {articles[i] for i in own} or set(articles)
+        return [i for i, article in enumerate(articles) if article not in whole]
+    return sorted(set(range(len(articles))).difference(own))
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            blocks = [page_blocks(page.as_py()) for page in part.column(2)]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(blocks, pa.list_(pa.string()))], ["page_id", "url", "blocks"])
+            pages = [numbered_blocks(page.as_py()) for page in part.column(2)]
+            blocks = pa.array([[text for text, _ in page] for page in pages], pa.list_(pa.string()))
+            articles = pa.array([[article for _, article in page] for page in pages], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), blocks, articles], ["page_id", "url", "blocks", "articles"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = batch.select(["blocks", "near", "common"]).to_pylist()
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([unshared(r["blocks"], r["near"] or [], set(r["common"] or [])) for r in rows], pa.list_(pa.string()))], ["page_id", "url", "blocks"])
+        foreign = [foreign_places(r["articles"], own_places(r["lines"], r["near"] or [], set(r["common"] or []), r["sizes"])) for r in batch.to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(foreign, pa.list_(pa.int32()))], ["_row", "foreign"])
 
 
 def _host_lines(pages: DataFrame) -> DataFrame:
     """``_row`` and ``common``: the page's lines that stand at three or more addresses of its host."""
-    lines = pages.select("_row", "host", "address", F.explode(F.array_distinct("blocks")).alias("line")).withColumn("hash", F.xxhash64("line"))
-    often = lines.select("host", "address", "hash").distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 2")
-    return lines.join(small_side(saved(often.drop("n"), "host-lines")), ["host", "hash"]).groupBy("_row").agg(F.collect_list("line").alias("common"))
+    lines = pages.select("_row", "host", F.xxhash64("address").alias("address"), F.explode(F.array_distinct("lines")).alias("line"))
+    often = lines.select("host", "address", "line").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where("n > 2")
+    return lines.join(small_side(saved(often.drop("n"), "host-lines")), ["host", "line"]).groupBy("_row").agg(F.collect_list("line").alias("common"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of each page; blocks are joined by two line breaks.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``; null or empty pages have an empty text. Pages
-    without a marked article are compared with the page before them by host and path, or the
-    one after for a host's first page; pages with equal URLs are neighbours.
+    ``pages`` has ``page_id``, ``url`` and ``html``; null or empty pages have an empty text. Every
+    page is compared with the page before it by host and path, or the one after for a host's first
+    page; pages with equal URLs are neighbours. Pages without a marked article come before the
+    others of their host, as only they still hold menus to compare.
     """
     key = pages.schema["page_id"].dataType.simpleString()
-    rows = pages.select("page_id", "url", "html")
-    marks = F.coalesce("html", F.lit("")).rlike(r"(?i)<(article|main)\b")
-
-    def parsed(part: DataFrame) -> DataFrame:
-        return python_rows(part, _parsed, f"page_id {key}, url string, blocks array<string>")
-
+    parsed = python_rows(pages.select("page_id", "url", "html"), _parsed, f"page_id {key}, url string, blocks array<string>, articles array<int>")
+    parsed = saved(parsed.withColumn("_row", F.monotonically_increasing_id()), "parsed")
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://|[?#].*$", "")
-    placed = parsed(rows.where(~marks)).withColumn("address", address).withColumn("host", F.substring_index("address", "/", 1)).withColumn("_row", F.monotonically_increasing_id())
-    ranged = in_order(placed, ["host", "address", "page_id"], "pages")
-    beside = Window.partitionBy("_range", "host").orderBy("address", "page_id")
+    # Lines are compared by their hashes, so that no text is moved.
+    hashes, sizes = F.transform("blocks", lambda block: F.xxhash64(block)), F.transform("blocks", lambda block: F.length(block))
+    marked = F.coalesce(F.get("articles", F.lit(0)) > 0, F.lit(False))
+    placed = parsed.select("_row", "page_id", address.alias("address"), marked.alias("marked"), "articles", hashes.alias("lines"), sizes.alias("sizes"))
+    order = ["host", "marked", "address", "page_id"]
+    ranged = in_order(placed.withColumn("host", F.substring_index("address", "/", 1)), order, "pages")
+    beside = Window.partitionBy("_range", "host").orderBy(*order[1:])
     # A range's first and last page have neighbours in other ranges.
-    own, place = F.struct("host", "blocks"), F.struct("host", "address", "page_id", "_row")
+    own, place = F.struct("host", "lines"), F.struct(*order, "_row")
     ranges = Window.orderBy("_range")
     borders = ranged.groupBy("_range").agg(F.min_by(own, place).alias("first"), F.max_by(own, place).alias("last"))
     borders = borders.select("_range", F.lag("last").over(ranges).alias("before"), F.lead("first").over(ranges).alias("after"))
-    sides = [F.lag("blocks").over(beside), *[F.when(F.col(f"{side}.host") == F.col("host"), F.col(f"{side}.blocks")) for side in ("before", "after")]]
-    near = F.coalesce(sides[0], sides[1], F.lead("blocks").over(beside), sides[2])
-    near = ranged.join(F.broadcast(borders), "_range").join(_host_lines(ranged), "_row", "left").select("page_id", "url", "blocks", "common", near.alias("near"))
-    compared = python_rows(near, _compared, f"page_id {key}, url string, blocks array<string>")
-    return parsed(rows.where(marks)).unionByName(compared).select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
+    sides = [F.lag("lines").over(beside), *[F.when(F.col(f"{side}.host") == F.col("host"), F.col(f"{side}.lines")) for side in ("before", "after")]]
+    near = F.coalesce(sides[0], sides[1], F.lead("lines").over(beside), sides[2])
+    compared = ranged.join(F.broadcast(borders), "_range").join(_host_lines(ranged), "_row", "left").select("_row", "articles", "lines", "sizes", "common", near.alias("near"))
+    foreign = saved(python_rows(compared, _compared, "_row long, foreign array<int>").where(F.size("foreign") > 0), "foreign")
+    kept = F.filter("blocks", lambda _, i: ~F.array_contains("foreign", i))
+    text = F.array_join(F.when(F.col("foreign").isNull(), F.col("blocks")).otherwise(kept), "\n\n")
+    return parsed.join(small_side(foreign), "_row", "left").select("page_id", "url", text.alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -240,3 +240,12 @@ def test_word_hashes_are_freed_after_a_task():
     for task in (_signatures(2), _full_sets(2)):
         assert [part.num_rows for part in task(iter([batch]))] == [1]
         assert not _in_use
+
+
+def test_articles_are_compared_with_those_of_neighbours(spark):
+    notice = "<article>Read our paper every day</article>"
+    pages = [(i, f"https://site.example/{i}", f"<article><p>Story {i} {_prose(i)}</p><p>To be continued</p></article>{notice}") for i in range(4)]
+    pages += [(9, "https://other.example/1", notice)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found.pop(9) == "Read our paper every day"
+    assert found == {i: f"Story {i} {_prose(i)}\n\nTo be continued" for i in range(4)}
