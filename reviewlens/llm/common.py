@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from collections.abc import Sequence
@@ -30,15 +31,23 @@ def _send_package(application: str) -> None:
     SparkSession.active().sparkContext.addPyFile(archive)
 
 
+def _return_freed_memory() -> None:
+    """Hands memory that Arrow and the C library hold for later use back to the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def python_rows(df: DataFrame, function, schema: str) -> DataFrame:
     """``df.mapInArrow`` for functions of this package, which is sent to the workers once per
     application, so that clusters need no installation of it. A worker that waits for its next
-    task keeps no freed Arrow memory, as later steps may need it elsewhere on the machine."""
+    task keeps no freed memory, as later steps may need it elsewhere on the machine."""
     _send_package(df.sparkSession.sparkContext.applicationId)
 
     def run(batches):
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        _return_freed_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -75,6 +84,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. Unlike one made from a Python list, it starts no Python workers."""
+    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").where(F.lit(False))
+
+
 def small_side(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``keys`` marked for broadcast when it has at most ``limit`` rows.
 

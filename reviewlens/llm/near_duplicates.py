@@ -36,7 +36,7 @@ PAIRS_PER_LINK = 100
 FREQUENT = 2**18
 # Documents with one shingle that are compared in one place.
 SHARE = 1000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 50_000
 
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _EDGES = (np.arange(BINS, dtype=np.float64) * (2.0**64 / BINS)).astype(np.uint64)

@@ -25,8 +25,8 @@ from reviewlens.llm.common import latest_only, python_rows
 from reviewlens.session import load
 
 SPACE_PIECE = "▁"
-CACHED_SEGMENTS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_SEGMENTS = 150_000
+CACHED_PAIRS = 250_000
 
 
 class _Segments(dict):

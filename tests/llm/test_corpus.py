@@ -1,6 +1,7 @@
 """Operators over whole tables: groups of copies, mixes, quality, toxicity, fingerprints, pages."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import pyarrow as pa
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import good_documents, one_of_each_group
-from reviewlens.llm.common import _in_use
+from reviewlens.llm.common import _in_use, forget_latest
 from reviewlens.llm.mixing import mix, mixed_documents, word_count
-from reviewlens.llm.near_duplicates import _full_sets, _signatures, components, duplicate_groups
+from reviewlens.llm.near_duplicates import _full_sets, _signatures, components, duplicate_groups, shingles
 from reviewlens.llm.page_text import main_text, page_blocks, unshared
 from reviewlens.llm.site_quality import site_scores
 from reviewlens.llm.spot_signatures import edited_fingerprints, likeness
@@ -249,3 +250,14 @@ def test_articles_are_compared_with_those_of_neighbours(spark):
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found.pop(9) == "Read our paper every day"
     assert found == {i: f"Story {i} {_prose(i)}\n\nTo be continued" for i in range(4)}
+
+
+def test_word_hashes_of_many_words_stay_small():
+    forget_latest()
+    tracemalloc.start()
+    for start in range(0, 300_000, 10_000):
+        shingles(" ".join(f"w{i}" for i in range(start, start + 10_000)), 2)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    forget_latest()
+    assert held < 16e6
